@@ -104,3 +104,109 @@ def checked_holdout_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """PassengerId and the holdout label as int; a missing label fails the job."""
     h = read_table(spark, data_dir, "holdout")
     return cleaning.cast_label(h.select("PassengerId", "Survived"), "Survived")
+
+
+# --- SQL statements of the same results, for checking against another engine.
+# They run on DuckDB over the tables registered as views under their names.
+# Unicode white space, as Java's (?U)\s sees it, written as an RE2 class.
+_WS = r"[\t\n\x0B\f\r\x85\p{Z}]"
+
+TITLE_SQL = (
+    "nullif(regexp_replace(regexp_extract({name}, '," + _WS + "*([^.]+)\\.', 1), "
+    "'^" + _WS + "+|" + _WS + "+$', '', 'g'), '')"
+)
+TITLE_GROUP_SQL = (
+    "coalesce(CASE {raw} WHEN 'Mr' THEN 'Mr' WHEN 'Miss' THEN 'Miss' WHEN 'Mrs' THEN 'Mrs' "
+    "WHEN 'Master' THEN 'Master' WHEN 'Mlle' THEN 'Miss' WHEN 'Ms' THEN 'Miss' WHEN 'Mme' THEN 'Mrs' END, 'Rare')"
+)
+TITLE_CODE_SQL = "CASE {group} WHEN 'Mr' THEN 1 WHEN 'Miss' THEN 2 WHEN 'Mrs' THEN 3 WHEN 'Master' THEN 4 ELSE 5 END"
+
+TITLE_FEATURES_SQL = f"""
+WITH t AS (SELECT PassengerId, {TITLE_SQL.replace('{name}', 'Name')} AS raw_title FROM manifest),
+g AS (SELECT PassengerId, raw_title, {TITLE_GROUP_SQL.format(raw='raw_title')} AS title_group FROM t)
+SELECT PassengerId, raw_title, title_group, CAST({TITLE_CODE_SQL.format(group='title_group')} AS INTEGER) AS Title FROM g
+"""
+
+FAMILY_SQL = """
+CAST(SibSp + Parch + 1 AS INTEGER) AS FamilySize,
+CAST(CASE WHEN SibSp + Parch + 1 = 1 THEN 1 ELSE 0 END AS INTEGER) AS IsAlone,
+round_even(CAST(Fare AS DOUBLE) / nullif(CAST(SibSp + Parch + 1 AS DOUBLE), 0) * 10000, 0) / 10000 AS FarePerPerson
+"""
+
+FAMILY_FEATURES_SQL = f"SELECT PassengerId, {FAMILY_SQL} FROM manifest"
+
+ENGINEERED_SQL = """
+SELECT *, CAST({code} AS INTEGER) AS Title, {family} FROM {table}
+"""
+
+ENGINEER_FEATURES_SQL = ENGINEERED_SQL.format(
+    code=TITLE_CODE_SQL.format(group=TITLE_GROUP_SQL.format(raw=TITLE_SQL.replace('{name}', 'Name'))),
+    family=FAMILY_SQL, table="manifest",
+)
+
+MAKE_NAME_SQL = """
+SELECT PassengerId, 'Doe, ' || CASE WHEN Sex = 'male' AND Age < 15 THEN 'Master' WHEN Sex = 'male' THEN 'Mr'
+  WHEN Age < 18 THEN 'Miss' ELSE 'Mrs' END || '. Placeholder' AS built_name FROM manifest
+"""
+
+FILL_VALUES_SQL_TEMPLATE = """
+SELECT '{table}' AS "table", median(Age) AS age_median, median(Fare) AS fare_median,
+  (SELECT Embarked FROM {table} WHERE Embarked IS NOT NULL GROUP BY Embarked
+   ORDER BY count(*) DESC, Embarked LIMIT 1) AS embarked_mode
+FROM {table}
+"""
+
+FILL_VALUES_SQL = (FILL_VALUES_SQL_TEMPLATE.format(table="manifest") + " UNION ALL "
+                   + FILL_VALUES_SQL_TEMPLATE.format(table="holdout"))
+
+ENCODE_CATEGORICALS_SQL = """
+WITH m AS (SELECT Embarked FROM manifest WHERE Embarked IS NOT NULL GROUP BY Embarked
+           ORDER BY count(*) DESC, Embarked LIMIT 1)
+SELECT PassengerId,
+  CAST(CASE Sex WHEN 'male' THEN 0 WHEN 'female' THEN 1 ELSE error('unexpected Sex') END AS INTEGER) AS Sex,
+  CAST(CASE coalesce(manifest.Embarked, (SELECT Embarked FROM m)) WHEN 'S' THEN 0 WHEN 'C' THEN 1 WHEN 'Q' THEN 2 ELSE 0 END
+       AS INTEGER) AS Embarked
+FROM manifest
+"""
+
+DROP_UNUSED_COLUMNS_SQL = """
+SELECT PassengerId, Survived, Pclass, Sex, Age, SibSp, Parch, Fare, Embarked, class_name, who, adult_male,
+  deck, embark_town, alive, alone FROM manifest
+"""
+
+# The cleaned table: derived, dropped, filled with the statistics of {stats}, encoded.
+CLEANED_SQL_TEMPLATE = """
+WITH e AS ({engineered}),
+s AS (SELECT median(Age) AS age_median, median(Fare) AS fare_median,
+        (SELECT Embarked FROM {stats} WHERE Embarked IS NOT NULL GROUP BY Embarked
+         ORDER BY count(*) DESC, Embarked LIMIT 1) AS embarked_mode FROM {stats})
+SELECT PassengerId, Survived, Pclass,
+  CAST(CASE Sex WHEN 'male' THEN 0 WHEN 'female' THEN 1 ELSE error('unexpected Sex') END AS INTEGER) AS Sex,
+  coalesce(Age, s.age_median) AS Age, SibSp, Parch, coalesce(Fare, s.fare_median) AS Fare,
+  CAST(CASE coalesce(Embarked, s.embarked_mode) WHEN 'S' THEN 0 WHEN 'C' THEN 1 WHEN 'Q' THEN 2 ELSE 0 END AS INTEGER)
+    AS Embarked,
+  class_name, who, adult_male, deck, embark_town, alive, alone, Title, FamilySize, IsAlone, FarePerPerson
+FROM e, s
+"""
+
+
+def cleaned_sql(table: str, stats: str) -> str:
+    engineered = ENGINEERED_SQL.format(
+        code=TITLE_CODE_SQL.format(group=TITLE_GROUP_SQL.format(raw=TITLE_SQL.replace('{name}', 'Name'))),
+        family=FAMILY_SQL, table=table,
+    )
+    return CLEANED_SQL_TEMPLATE.format(engineered=engineered, stats=stats)
+
+
+PREPROCESS_TABLE_SQL = cleaned_sql("manifest", "manifest")
+PREPROCESS_WITH_TRAIN_STATS_SQL = cleaned_sql("holdout", "manifest")
+
+SELECT_FEATURES_SQL = f"""
+SELECT Pclass, Sex, Age, SibSp, Parch, Fare, Embarked, Title, FamilySize, IsAlone, FarePerPerson, Survived
+FROM ({PREPROCESS_TABLE_SQL})
+"""
+
+CAST_LABEL_SQL = """
+SELECT PassengerId, CAST(CASE WHEN Survived IS NULL THEN error('missing label') ELSE Survived END AS INTEGER)
+  AS Survived FROM holdout
+"""

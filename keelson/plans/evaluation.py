@@ -105,3 +105,97 @@ def cv_holdout_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         "gap", F.col("mean_cv") - F.col("holdout_accuracy"))
 
 
+
+
+# --- SQL statements of the same results, for checking against another engine.
+# They run on DuckDB over the tables registered as views under their names.
+_CONFUSION = """
+SELECT model{extra}, count(*) FILTER (WHERE prediction = 1 AND Survived = 1) AS tp,
+  count(*) FILTER (WHERE prediction = 1 AND Survived = 0) AS fp,
+  count(*) FILTER (WHERE prediction = 0 AND Survived = 1) AS fn,
+  count(*) FILTER (WHERE prediction = 0 AND Survived = 0) AS tn,
+  count(*) AS n, count(*) FILTER (WHERE prediction = Survived) AS correct
+FROM cv_predictions WHERE {where} GROUP BY model{extra}
+"""
+
+ACCURACY_BY_MODEL_SQL = f"""
+SELECT model, n, CAST(correct AS DOUBLE) / n AS accuracy FROM ({_CONFUSION.format(where='fold IS NULL', extra='')})
+"""
+
+PRECISION_RECALL_F1_BY_MODEL_SQL = f"""
+SELECT model, tp, fp, fn, tn,
+  coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0) AS precision,
+  coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), 0) AS recall,
+  coalesce(CAST(2 * tp AS DOUBLE) / nullif(2 * tp + fp + fn, 0), 0) AS f1_score
+FROM ({_CONFUSION.format(where='fold IS NULL', extra='')})
+"""
+
+_AUC = """
+WITH d AS (SELECT model{fold}, score, count(*) FILTER (WHERE Survived = 1) AS pos,
+             count(*) FILTER (WHERE Survived = 0) AS neg
+           FROM cv_predictions WHERE {where} GROUP BY ALL),
+r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model{fold} ORDER BY score
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM d)
+SELECT model{fold}, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+  CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+    THEN CAST(sum(pos * (2 * below + neg)) AS DOUBLE) / (2.0 * CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END
+    AS roc_auc
+FROM r GROUP BY ALL
+"""
+
+ROC_AUC_BY_MODEL_SQL = _AUC.format(fold="", where="fold IS NULL")
+
+CLASSIFICATION_REPORT_BY_MODEL_SQL = """
+WITH h AS (SELECT model, Survived, prediction FROM cv_predictions WHERE fold IS NULL),
+labels AS (SELECT model, Survived AS c FROM h UNION SELECT model, prediction FROM h),
+k AS (SELECT l.model, l.c,
+        count(*) FILTER (WHERE h.Survived = l.c AND h.prediction = l.c) AS hits,
+        count(*) FILTER (WHERE h.prediction = l.c) AS predicted,
+        count(*) FILTER (WHERE h.Survived = l.c) AS support
+      FROM labels l JOIN h USING (model) GROUP BY l.model, l.c),
+p AS (SELECT model, c, support,
+        coalesce(CAST(hits AS DOUBLE) / nullif(predicted, 0), 0) AS precision,
+        coalesce(CAST(hits AS DOUBLE) / nullif(support, 0), 0) AS recall FROM k),
+e AS (SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1_score FROM p),
+t AS (SELECT model, count(*) AS n, sum(CASE WHEN Survived = prediction THEN 1 ELSE 0 END) AS hits_all
+      FROM h GROUP BY model)
+SELECT model, CAST(c AS VARCHAR) AS entry, precision, recall, f1_score, CAST(support AS BIGINT) AS support FROM e
+UNION ALL
+SELECT model, 'accuracy', NULL, NULL, CAST(hits_all AS DOUBLE) / n, CAST(n AS BIGINT) FROM t
+UNION ALL
+SELECT model, 'macro avg', avg(precision), avg(recall), avg(f1_score), CAST(sum(support) AS BIGINT) FROM e GROUP BY model
+UNION ALL
+SELECT model, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+  sum(f1_score * support) / sum(support), CAST(sum(support) AS BIGINT) FROM e GROUP BY model
+"""
+
+_FOLD_ACC = """
+SELECT model, fold, avg(CASE WHEN prediction = Survived THEN 1.0 ELSE 0.0 END) AS acc
+FROM cv_predictions WHERE fold IS NOT NULL GROUP BY model, fold
+"""
+
+CV_SUMMARY_SQL = f"""
+SELECT model, list(acc ORDER BY fold) AS fold_accuracy, avg(acc) AS mean_cv, stddev_pop(acc) AS std_cv
+FROM ({_FOLD_ACC}) GROUP BY model
+"""
+
+SELECT_BEST_MODEL_SQL = f"""
+SELECT model, mean_cv FROM ({CV_SUMMARY_SQL})
+ORDER BY mean_cv DESC, CASE model WHEN 'random_forest' THEN 0 WHEN 'gradient_boosting' THEN 1
+  WHEN 'logistic_regression' THEN 2 ELSE 3 END, model LIMIT 1
+"""
+
+FOLD_METRICS_BY_MODEL_SQL = f"""
+WITH c AS ({_CONFUSION.format(where='fold IS NOT NULL', extra=', fold')}),
+a AS ({_AUC.format(fold=', fold', where='fold IS NOT NULL')})
+SELECT c.model, c.fold, c.n, CAST(c.correct AS DOUBLE) / c.n AS accuracy,
+  coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0) AS precision,
+  coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), 0) AS recall,
+  coalesce(CAST(2 * tp AS DOUBLE) / nullif(2 * tp + fp + fn, 0), 0) AS f1_score, a.roc_auc
+FROM c LEFT JOIN a ON a.model = c.model AND a.fold = c.fold
+"""
+
+CV_HOLDOUT_GAP_SQL = f"""
+SELECT s.model, s.mean_cv, h.accuracy AS holdout_accuracy, s.mean_cv - h.accuracy AS gap
+FROM ({CV_SUMMARY_SQL}) s JOIN ({ACCURACY_BY_MODEL_SQL}) h USING (model)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import cleaning, profile
+from keelson.plans.cleaning import PREPROCESS_TABLE_SQL as _CLEANED
 from keelson.presets import PASSENGERS, TITLE_CODES
 from keelson.sources.tables import read_table
 
@@ -125,3 +126,100 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- SQL statements of the same results, for checking against another engine.
+# They run on DuckDB over the tables registered as views under their names.
+
+MANIFEST_COLUMNS = (
+    ("PassengerId", "bigint"), ("Survived", "int"), ("Pclass", "int"), ("Name", "string"),
+    ("Sex", "string"), ("Age", "double"), ("SibSp", "int"), ("Parch", "int"), ("Ticket", "string"),
+    ("Fare", "double"), ("Cabin", "string"), ("Embarked", "string"), ("class_name", "string"),
+    ("who", "string"), ("adult_male", "boolean"), ("deck", "string"), ("embark_town", "string"),
+    ("alive", "string"), ("alone", "boolean"), ("boat", "string"), ("body", "int"), ("home_dest", "string"),
+)
+MANIFEST_NUMERIC = ("PassengerId", "Survived", "Pclass", "Age", "SibSp", "Parch", "Fare", "body")
+
+TABLE_INFO_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, "
+    f"count(*) AS rows FROM manifest"
+    for i, (c, t) in enumerate(MANIFEST_COLUMNS)
+)
+
+MISSING_COUNTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS missing FROM manifest" for c, _ in MANIFEST_COLUMNS
+) + ") WHERE missing > 0"
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp(CAST({c} AS DOUBLE)) END AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50, quantile_cont(CAST({c} AS DOUBLE), 0.75) AS p75, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM manifest"
+    for c in MANIFEST_NUMERIC
+)
+
+CLASS_BALANCE_SQL = """
+SELECT Survived, count(*) AS passengers,
+  100.0 * CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS percent
+FROM manifest WHERE Survived IS NOT NULL GROUP BY Survived
+"""
+
+AGE_HISTOGRAM_SQL = """
+WITH a AS (SELECT Survived, Age FROM manifest WHERE Age IS NOT NULL),
+r AS (SELECT min(Age) AS lo, max(Age) AS hi, (max(Age) - min(Age)) / 30 AS width FROM a),
+b AS (SELECT Survived, CASE WHEN r.width > 0 THEN least(CAST(floor((Age - r.lo) / r.width) AS INTEGER), 29)
+        ELSE 0 END AS bin FROM a, r),
+c AS (SELECT Survived, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT DISTINCT Survived, CAST(x.bin AS INTEGER) AS bin FROM a, range(30) x(bin))
+SELECT g.Survived, g.bin, r.lo + g.bin * r.width AS bin_start, r.lo + (g.bin + 1) * r.width AS bin_end,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM g CROSS JOIN r LEFT JOIN c ON c.Survived = g.Survived AND c.bin = g.bin
+"""
+
+AGE_KDE_SQL = """
+WITH a AS (SELECT Survived, Age FROM manifest WHERE Age IS NOT NULL),
+r AS (SELECT min(Age) AS lo, max(Age) AS hi FROM a),
+s AS (SELECT Survived, count(*) AS n, stddev_samp(Age) AS sd FROM a GROUP BY Survived HAVING count(*) >= 2 AND stddev_samp(Age) > 0),
+h AS (SELECT Survived, sd * pow(CAST(n AS DOUBLE), -0.2) AS h FROM s),
+p AS (SELECT CAST(j.j AS INTEGER) AS point, r.lo + j.j * (r.hi - r.lo) / 199 AS x FROM r, range(200) j(j))
+SELECT a.Survived, p.point, p.x AS age,
+  sum(exp(-0.5 * ((p.x - a.Age) / h.h) * ((p.x - a.Age) / h.h))) / sqrt(2 * pi()) / h.h * ((r.hi - r.lo) / 30) AS value
+FROM a JOIN h USING (Survived) CROSS JOIN p CROSS JOIN r
+GROUP BY a.Survived, p.point, p.x, h.h, r.hi, r.lo
+"""
+
+FARE_BOX_STATS_SQL = """
+WITH f AS (SELECT Pclass, Survived, Fare FROM manifest WHERE Fare IS NOT NULL),
+q AS (SELECT Pclass, Survived, count(*) AS n, quantile_cont(Fare, 0.25) AS q1, quantile_cont(Fare, 0.5) AS median,
+        quantile_cont(Fare, 0.75) AS q3 FROM f GROUP BY ALL)
+SELECT q.Pclass, q.Survived, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+  min(f.Fare) FILTER (WHERE f.Fare >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+  max(f.Fare) FILTER (WHERE f.Fare <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+  count(*) FILTER (WHERE f.Fare < q.q1 - 1.5 * (q.q3 - q.q1) OR f.Fare > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN f USING (Pclass, Survived)
+GROUP BY q.Pclass, q.Survived, q.n, q.q1, q.median, q.q3
+"""
+
+HEAD_ROWS_SQL = "SELECT * FROM manifest ORDER BY PassengerId LIMIT 5"
+
+SURVIVAL_RATE_BY_TITLE_SQL = f"""
+SELECT Title, CASE Title WHEN 1 THEN 'Mr' WHEN 2 THEN 'Miss' WHEN 3 THEN 'Mrs' WHEN 4 THEN 'Master' WHEN 5 THEN 'Rare' END
+  AS title_group, count(*) AS passengers, CAST(sum(Survived) AS BIGINT) AS survivors,
+  CAST(sum(Survived) AS DOUBLE) / count(*) AS survival_rate
+FROM ({_CLEANED}) GROUP BY Title
+"""
+
+SURVIVAL_RATE_BY_GROUP_SQL = "WITH c AS (" + _CLEANED + ") " + " UNION ALL ".join(
+    f"SELECT '{k}' AS grouping, CAST({k} AS INTEGER) AS key, count(*) AS passengers, avg(Survived) AS survival_rate "
+    f"FROM c WHERE {k} IS NOT NULL GROUP BY {k}"
+    for k in RATE_KEYS
+)
+
+CORRELATION_MATRIX_SQL = "WITH c AS (" + _CLEANED + ") " + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+    f"AND stddev_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND stddev_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+    f"THEN covar_pop({a}, {b}) / (stddev_pop({a}) FILTER (WHERE {b} IS NOT NULL) * "
+    f"stddev_pop({b}) FILTER (WHERE {a} IS NOT NULL)) END AS r FROM c"
+    for i, a in enumerate(CORRELATED) for b in CORRELATED[:i]
+)

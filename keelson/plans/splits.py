@@ -58,3 +58,11 @@ def store_split(df: DataFrame, location: str, label: str = "Survived", seed: int
 def materialize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, "manifest")
     return store_split(m, work_path(spark, "splits", data_dir))
+
+
+# --- SQL statement of the evaluation rows, for checking against another engine.
+RESOLVE_HOLDOUT_SQL = """
+SELECT 'train' AS split, PassengerId, Survived FROM manifest
+UNION ALL
+SELECT 'test' AS split, PassengerId, Survived FROM holdout
+"""

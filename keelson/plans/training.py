@@ -17,6 +17,7 @@ from keelson.models import training as tr
 from keelson.models.bundle import SurvivalModel, feature_importances, load_model
 from keelson.operators import cleaning, metrics
 from keelson.operators.scaling import fit_scaler, scaler_frame
+from keelson.plans.cleaning import cleaned_sql
 from keelson.plans.evaluation import RECORD_SCHEMA
 from keelson.presets import CANDIDATES, CV_FOLDS, PASSENGERS, SEED, TableSpec
 from keelson.sources.sinks import read_csv, read_json, write_csv, write_json
@@ -213,3 +214,22 @@ def write_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, cleaned.schema)
 
 
+
+
+# --- SQL statement of the scaler fit, for checking against another engine.
+def _prepared_sql(table: str) -> str:
+    feats = ", ".join(PASSENGERS.features[:-1])
+    return f"""
+SELECT PassengerId, Survived, {feats},
+  round_even(Fare / CAST(FamilySize AS DOUBLE) * 10000, 0) / 10000 AS FarePerPerson
+FROM ({cleaned_sql(table, table)})
+WHERE SibSp IS NOT NULL AND Parch IS NOT NULL
+"""
+
+
+SCALER_PARAMETERS_SQL = "WITH t AS (" + _prepared_sql("manifest") + ") " + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {i + 1} AS position, avg(CAST({f} AS DOUBLE)) AS mean, "
+    f"stddev_pop(CAST({f} AS DOUBLE)) AS std, "
+    f"CASE WHEN stddev_pop(CAST({f} AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST({f} AS DOUBLE)) END AS scale FROM t"
+    for i, f in enumerate(PASSENGERS.features)
+)
