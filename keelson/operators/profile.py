@@ -109,25 +109,48 @@ def rate_by_groups(df: DataFrame, keys: list, label: str = "Survived") -> DataFr
 
 def correlation_pairs(df: DataFrame, columns: list) -> DataFrame:
     """Pearson r for every pair (col_a later than col_b) over rows where both are
-    present; NULL for fewer than 2 rows or a constant column.  One aggregation."""
-    aggs, entries = [], []
-    k = 0
+    present; NULL for fewer than 2 rows or a column constant on those rows.
+
+    Rows are grouped by their pattern of NULLs (at most 2^k groups for k
+    nullable columns, usually a handful).  Per group one aggregation sums the
+    centred values, their squares and cross products, and keeps minima and
+    maxima; a pair then adds up the groups where both of its columns are
+    present.  The work per row is a fixed set of multiply-adds in generated
+    code, and only the small per-group table reaches the driver.
+    """
+    spark = df.sparkSession
+    xs = {c: _nan_to_null(c) for c in columns}
+    centres = df.agg(*[F.avg(x).alias(f"a{i}") for i, x in enumerate(xs.values())]).first()
+    shift = [centres[f"a{i}"] if centres[f"a{i}"] is not None else 0.0 for i in range(len(columns))]
+    centred = [F.coalesce(xs[c] - F.lit(shift[i]), F.lit(0.0)) for i, c in enumerate(columns)]
+    mask = F.concat(*[F.when(xs[c].isNull(), F.lit("0")).otherwise(F.lit("1")) for c in columns])
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(columns):
+        aggs += [F.sum(centred[i]).alias(f"s{i}"), F.min(xs[c]).alias(f"lo{i}"), F.max(xs[c]).alias(f"hi{i}")]
+        for j in range(i + 1):
+            aggs.append(F.sum(centred[i] * centred[j]).alias(f"p{i}_{j}"))
+    groups = df.groupBy(mask.alias("mask")).agg(*aggs).collect()
+
+    rows = []
     for a_i, a in enumerate(columns):
-        for b in columns[:a_i]:
-            x, y = _nan_to_null(a), _nan_to_null(b)
-            both = x.isNotNull() & y.isNotNull()
-            xs, ys = F.when(both, x), F.when(both, y)
-            aggs += [
-                F.count_if(both).alias(f"n{k}"), F.covar_pop(xs, ys).alias(f"c{k}"),
-                F.stddev_pop(xs).alias(f"sx{k}"), F.stddev_pop(ys).alias(f"sy{k}"),
-            ]
-            r = F.when(
-                (F.col(f"n{k}") >= 2) & (F.col(f"sx{k}") > 0) & (F.col(f"sy{k}") > 0),
-                F.try_divide(F.col(f"c{k}"), F.col(f"sx{k}") * F.col(f"sy{k}")),
-            )
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.cast("double").alias("r")))
-            k += 1
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+        for b_i in range(a_i):
+            b = columns[b_i]
+            part = [g for g in groups if g["mask"][a_i] == "1" and g["mask"][b_i] == "1"]
+            n = sum(g["n"] for g in part)
+            r = None
+            if n >= 2:
+                lo_a, hi_a = min(g[f"lo{a_i}"] for g in part), max(g[f"hi{a_i}"] for g in part)
+                lo_b, hi_b = min(g[f"lo{b_i}"] for g in part), max(g[f"hi{b_i}"] for g in part)
+                if lo_a != hi_a and lo_b != hi_b:
+                    sa = sum(g[f"s{a_i}"] for g in part) / n
+                    sb = sum(g[f"s{b_i}"] for g in part) / n
+                    cov = sum(g[f"p{a_i}_{b_i}"] for g in part) / n - sa * sb
+                    va = sum(g[f"p{a_i}_{a_i}"] for g in part) / n - sa * sa
+                    vb = sum(g[f"p{b_i}_{b_i}"] for g in part) / n - sb * sb
+                    if va > 0 and vb > 0:
+                        r = max(-1.0, min(1.0, cov / math.sqrt(va * vb)))
+            rows.append((a, b, r))
+    return spark.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def _range(df: DataFrame, col: str):
