@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Quote fields holding a comma, quote or line break, doubling inner quotes;
-# a NULL is an empty field and an empty string is written as "".
+# a NULL is an empty field and an empty string is written as "" (the default).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -23,10 +22,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# When reading, an unquoted empty field becomes the null token (hence NULL)
+# while a quoted empty field stays an empty string.
+NULL_TOKEN = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` with the given schema."""
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**{**CSV_OPTIONS, "nullValue": NULL_TOKEN})
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .schema(schema)
