@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 
-from keelson.presets import GRADIENT_BOOSTING, LOGISTIC_C, RANDOM_FOREST, SEED
+from keelson.presets import GRADIENT_BOOSTING, LOGISTIC_C, RANDOM_FOREST, RANDOM_FOREST_EXECUTION, SEED
 
 FEATURES_COL = "features"
 
@@ -31,7 +31,7 @@ def make_learner(name: str, n_rows: float, label: str = "Survived", weight: str
     if weight:
         common["weightCol"] = weight
     if name == "random_forest":
-        params = {**RANDOM_FOREST, **(settings or {})}
+        params = {**RANDOM_FOREST, **RANDOM_FOREST_EXECUTION, **(settings or {})}
         return RandomForestClassifier(seed=seed, **common, **params)
     if name == "gradient_boosting":
         params = {**GRADIENT_BOOSTING, **(settings or {})}

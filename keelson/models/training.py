@@ -37,7 +37,9 @@ from keelson.operators.sampling import COPIES, fold_pieces
 from keelson.operators.scaling import ScalerParams, apply_scaler, fit_scaler
 from keelson.presets import CANDIDATES, CV_FOLDS, PASSENGERS, SEED, TableSpec
 
-ROWS_PER_FIT_PARTITION = 100_000
+ROWS_PER_FIT_PARTITION = 20_000
+# Boosting runs many small jobs one round after another, so it takes longest.
+SLOWEST_FIRST = {"gradient_boosting": 0, "random_forest": 1, "logistic_regression": 2}
 DEFAULT_PARALLELISM = 8
 
 
@@ -114,7 +116,8 @@ def weighted_folds(train: DataFrame, spec: TableSpec = PASSENGERS, seed: int = S
 
 
 def _fit(name: str, rows: DataFrame, spec: TableSpec, seed: int, settings: dict | None):
-    weight_total = rows.agg(F.sum(COPIES)).first()[0]
+    # Only the logistic penalty depends on the (weighted) row count of the fit.
+    weight_total = rows.agg(F.sum(COPIES)).first()[0] if name == "logistic_regression" else 1.0
     learner = make_learner(name, float(weight_total), spec.label, COPIES, seed, (settings or {}).get(name))
     return learner.fit(rows)
 
@@ -131,6 +134,8 @@ def cross_validate(folded: DataFrame, spec: TableSpec = PASSENGERS, candidates=C
                    parallelism: int = DEFAULT_PARALLELISM) -> list[tuple[str, int, int, float]]:
     """(model, position, fold, accuracy) for every candidate and fold."""
     tasks = [(pos, name, f) for pos, name in enumerate(candidates, start=1) for f in range(1, k + 1)]
+    # Submit the longest fits first so they do not start last.
+    tasks.sort(key=lambda t: SLOWEST_FIRST.get(t[1], len(SLOWEST_FIRST)))
 
     def run(task):
         pos, name, f = task
@@ -138,7 +143,8 @@ def cross_validate(folded: DataFrame, spec: TableSpec = PASSENGERS, candidates=C
         return (name, pos, f, _weighted_accuracy(fitted, folded.where(F.col("fold") == f), spec.label))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(run, tasks))
+        results = list(pool.map(run, tasks))
+    return sorted(results, key=lambda r: (r[1], r[2]))
 
 
 def select_best(scores: list[tuple[str, int, int, float]]) -> tuple[str, float]:

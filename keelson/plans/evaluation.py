@@ -107,6 +107,28 @@ def cv_holdout_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+CALIBRATION_BINS = 10
+
+
+def calibration_rows(scored: DataFrame, group_cols: list, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Reliability table: per group and equal-width score bin, the rows, the mean
+    score and the observed share of positives.  A score of 1 falls in the last bin."""
+    b = F.least(F.floor(F.col("score") * bins).cast("int"), F.lit(bins - 1))
+    return scored.groupBy(*group_cols, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("Survived").cast("double")).alias("observed_rate"),
+    ).withColumns({
+        "bin_start": F.col("bin") / F.lit(float(bins)),
+        "bin_end": (F.col("bin") + 1) / F.lit(float(bins)),
+    }).select(*group_cols, "bin", "bin_start", "bin_end", "rows", "mean_score", "observed_rate")
+
+
+def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model's holdout scores match observed survival, in ten score bins."""
+    return calibration_rows(_holdout(spark, data_dir), ["model"])
+
+
 # --- SQL statements of the same results, for checking against another engine.
 # They run on DuckDB over the tables registered as views under their names.
 _CONFUSION = """
@@ -199,3 +221,11 @@ CV_HOLDOUT_GAP_SQL = f"""
 SELECT s.model, s.mean_cv, h.accuracy AS holdout_accuracy, s.mean_cv - h.accuracy AS gap
 FROM ({CV_SUMMARY_SQL}) s JOIN ({ACCURACY_BY_MODEL_SQL}) h USING (model)
 """
+
+CALIBRATION_BY_MODEL_SQL = """
+SELECT model, least(CAST(floor(score * 10) AS INTEGER), 9) AS bin,
+  least(CAST(floor(score * 10) AS INTEGER), 9) / 10.0 AS bin_start,
+  (least(CAST(floor(score * 10) AS INTEGER), 9) + 1) / 10.0 AS bin_end,
+  count(*) AS rows, avg(score) AS mean_score, avg(CAST(Survived AS DOUBLE)) AS observed_rate
+FROM cv_predictions WHERE fold IS NULL GROUP BY ALL
+"""

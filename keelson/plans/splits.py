@@ -11,15 +11,18 @@ from keelson.sources.tables import path_readable, read_table, work_path
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PassengerId, Survived and split ('train' or 'test') for every manifest row."""
-    m = read_table(spark, data_dir, "manifest")
-    return sampling.stratified_split(m, "Survived", SEED, TEST_SHARE).select("PassengerId", "Survived", "split")
+    """PassengerId, Survived and split ('train' or 'test') for every manifest row.
+
+    Only the returned columns take part, so the scan reads two columns; rows
+    equal in them are interchangeable in the result."""
+    m = read_table(spark, data_dir, "manifest").select("PassengerId", "Survived")
+    return sampling.stratified_split(m, "Survived", SEED, TEST_SHARE)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PassengerId, Survived and fold (1 to 5) for every manifest row."""
-    m = read_table(spark, data_dir, "manifest")
-    return sampling.stratified_folds(m, "Survived", SEED, CV_FOLDS).select("PassengerId", "Survived", "fold")
+    """PassengerId, Survived and fold (1 to 5) for every manifest row (two columns read)."""
+    m = read_table(spark, data_dir, "manifest").select("PassengerId", "Survived")
+    return sampling.stratified_folds(m, "Survived", SEED, CV_FOLDS)
 
 
 def resolve_evaluation_rows(train: DataFrame, test: DataFrame, label: str = "Survived",

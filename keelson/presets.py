@@ -84,6 +84,9 @@ PASSENGERS = TableSpec(
 # Candidate learners, in tie-breaking order, with their settings.
 CANDIDATES = ("random_forest", "gradient_boosting", "logistic_regression")
 RANDOM_FOREST = {"numTrees": 200, "maxDepth": 6, "featureSubsetStrategy": "sqrt"}
+# Execution settings of the forest: cache node ids between levels and give each
+# pass more memory, so fewer passes over the data build the 200 trees.
+RANDOM_FOREST_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 GRADIENT_BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.1}
 LOGISTIC_C = 1.0
 SEED = 42
