@@ -68,3 +68,26 @@ def test_csv_round_trip(spark, scratch):
     write_csv(df, f"{scratch}/out")
     back = read_csv(spark, f"{scratch}/out", df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_csv_file_reader_types_and_missing_tokens(spark, scratch):
+    from keelson.sources.csv_files import read_csv_table
+
+    path = f"{scratch}/raw"
+    import os
+
+    os.makedirs(path)
+    # Made-up CSV file with missing tokens and a quoted field holding commas and quotes.
+    with open(f"{path}/part.csv", "w") as fh:
+        fh.write('Survived,Pclass,Name,Age,Fare,Code,adult_male,Empty\n')
+        fh.write('1,3,"Doe, Mrs. ""Jo""",NA,7.25,A1,True,\n')
+        fh.write('0,1,"Roe, Mr. X",38,NaN,NA,False,\n')
+        fh.write('1,2,nan,4.5,,B2,True,\n')
+    df = read_csv_table(spark, path)
+    types = dict(df.dtypes)
+    assert types == {"Survived": "int", "Pclass": "int", "Name": "string", "Age": "double", "Fare": "double",
+                     "Code": "string", "adult_male": "boolean", "Empty": "string"}
+    rows = sorted(df.collect(), key=lambda r: r.Pclass)
+    assert rows[0].Age == 38.0 and rows[0].Fare is None and rows[0].Code is None
+    assert rows[2].Name == 'Doe, Mrs. "Jo"' and rows[2].Age is None
+    assert rows[1].Name is None
