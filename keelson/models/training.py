@@ -37,7 +37,10 @@ from keelson.operators.sampling import COPIES, fold_pieces
 from keelson.operators.scaling import ScalerParams, apply_scaler, fit_scaler
 from keelson.presets import CANDIDATES, CV_FOLDS, PASSENGERS, SEED, TableSpec
 
-ROWS_PER_FIT_PARTITION = 20_000
+# Boosting runs about ten small stages per round, and cross-validation runs
+# many fits at once, so fits use few, large partitions: stage scheduling,
+# not per-row work, dominates until partitions grow past this size.
+ROWS_PER_FIT_PARTITION = 100_000
 # Boosting runs many small jobs one round after another, so it takes longest.
 SLOWEST_FIRST = {"gradient_boosting": 0, "random_forest": 1, "logistic_regression": 2}
 DEFAULT_PARALLELISM = 8
@@ -50,6 +53,7 @@ class PreparedTable:
     features: DataFrame
     fills: FillValues
     dropped: int
+    rows: int
 
 
 @dataclass
@@ -60,6 +64,7 @@ class ModelInput:
     train_fills: FillValues
     test_fills: FillValues
     dropped: dict = field(default_factory=dict)
+    rows: dict = field(default_factory=dict)
 
 
 def prepare_table(raw: DataFrame, spec: TableSpec = PASSENGERS, fills: FillValues | None = None,
@@ -75,8 +80,8 @@ def prepare_table(raw: DataFrame, spec: TableSpec = PASSENGERS, fills: FillValue
     complete = F.lit(True)
     for f in spec.features:
         complete = complete & F.col(q(f)).isNotNull()
-    counted = selected.agg(F.count_if(~complete).alias("d")).first()["d"]
-    return PreparedTable(selected.where(complete), fills, int(counted))
+    counted = selected.agg(F.count_if(~complete).alias("d"), F.count(F.lit(1)).alias("n")).first()
+    return PreparedTable(selected.where(complete), fills, int(counted["d"]), int(counted["n"] - counted["d"]))
 
 
 def model_input(train_raw: DataFrame, test_raw: DataFrame, spec: TableSpec = PASSENGERS,
@@ -92,27 +97,34 @@ def model_input(train_raw: DataFrame, test_raw: DataFrame, spec: TableSpec = PAS
         train_fills=train.fills,
         test_fills=test.fills,
         dropped={"train": train.dropped, "test": test.dropped},
+        rows={"train": train.rows, "test": test.rows},
     )
 
 
-def fit_partitions(n_rows: int) -> int:
-    return max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
+def fit_partitions(n_rows: int, parallelism: int | None = None) -> int:
+    """Partitions of the training rows: grows with the rows, capped at four per core
+    of the cluster (fixed for a given cluster, so refits stay reproducible)."""
+    parts = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
+    return min(parts, 4 * parallelism) if parallelism else parts
 
 
 def weighted_folds(train: DataFrame, spec: TableSpec = PASSENGERS, seed: int = SEED,
-                   k: int = CV_FOLDS) -> DataFrame:
+                   k: int = CV_FOLDS, n_rows: int | None = None) -> DataFrame:
     """Distinct training rows with fold and copy count, assembled, in a fixed
-    partitioning and order (so seeded learners give the same model on rerun), cached."""
+    partitioning and order (so seeded learners give the same model on rerun),
+    cached and materialised before the first fit."""
     cols = [spec.label, *spec.features]
     pieces = fold_pieces(train.select(*[F.col(q(c)) for c in cols]), spec.label, seed, k)
-    n = pieces.count()
-    parts = fit_partitions(n)
+    parts = fit_partitions(n_rows if n_rows is not None else train.count(),
+                           train.sparkSession.sparkContext.defaultParallelism)
     assembled = VectorAssembler(inputCols=list(spec.features), outputCol=FEATURES_COL).transform(pieces)
     ordered = (
         assembled.repartition(parts, *[F.col(q(c)) for c in cols], F.col("fold"))
         .sortWithinPartitions(*[F.col(q(c)) for c in cols], F.col("fold"))
     )
-    return ordered.select(F.col(q(spec.label)), FEATURES_COL, "fold", COPIES).persist()
+    cached = ordered.select(F.col(q(spec.label)), FEATURES_COL, "fold", COPIES).persist()
+    cached.count()
+    return cached
 
 
 def _fit(name: str, rows: DataFrame, spec: TableSpec, seed: int, settings: dict | None):

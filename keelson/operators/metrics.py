@@ -57,12 +57,15 @@ def roc_auc(df: DataFrame, group_cols: list, label: str = "Survived", score: str
     counts = df.groupBy(*group_cols, q(score)).agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")
     )
-    n_distinct = counts.count() if SCORES_PER_BUCKET else 0
-    n_buckets = max(1, min(1 << 16, n_distinct // SCORES_PER_BUCKET + 1))
+    sizes = counts.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(*[F.col(q(c)) for c in group_cols]).alias("g"),
+    ).first()
+    n_buckets = max(1, min(1 << 16, sizes["n"] // SCORES_PER_BUCKET + 1))
     bucketed = quantile_buckets(counts, score, "_sb", n_buckets)
     ranked = running_total_before(
         bucketed, group_cols, "_sb", [score], "_neg", "_neg_below",
-        n_buckets_bound=n_buckets * 1024,
+        n_buckets_bound=n_buckets * max(1, sizes["g"]),
     )
     dec = "decimal(38,0)"
     twice = F.col("_pos").cast(dec) * (2 * F.col("_neg_below").cast(dec) + F.col("_neg").cast(dec))

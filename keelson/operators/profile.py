@@ -91,6 +91,7 @@ def describe(df: DataFrame, columns: list | None = None, approx_accuracy: int |
 def class_balance(df: DataFrame, label: str = "Survived") -> DataFrame:
     """Rows and percent of the non-NULL total per label value, keyed by value."""
     counts = df.where(F.col(q(label)).isNotNull()).groupBy(q(label)).agg(F.count(F.lit(1)).alias("passengers"))
+    # The window runs over the aggregated table: one row per label value.
     total = F.sum("passengers").over(Window.partitionBy())
     return counts.withColumn("percent", 100.0 * F.col("passengers") / total)
 

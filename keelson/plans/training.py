@@ -61,7 +61,7 @@ def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_score(spark, data_dir, name: str) -> tuple[DataFrame, object]:
     m, h = _tables(spark, data_dir)
     data = tr.model_input(m, h, PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS)
+    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS, data.rows["train"])
     classifier = tr.fit_classifier(name, folded, PASSENGERS, SEED)
     bundle = tr.make_bundle(name, classifier, data, PASSENGERS)
     scored = bundle.score_scaled(data.test).select("PassengerId", "Survived", "prediction", "probability")
@@ -82,7 +82,7 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and coefficients of L2 logistic regression (C = 1) on the training rows."""
     m, h = _tables(spark, data_dir)
     data = tr.model_input(m, h, PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS)
+    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS, data.rows["train"])
     fitted = tr.fit_classifier("logistic_regression", folded, PASSENGERS, SEED).stages[-1]
     rows = [("intercept", 0, float(fitted.intercept))] + [
         (f, i + 1, float(c)) for i, (f, c) in enumerate(zip(PASSENGERS.features, fitted.coefficients.toArray()))
@@ -94,7 +94,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold accuracy of every candidate on five stratified folds; each is then refit on all rows."""
     m, h = _tables(spark, data_dir)
     data = tr.model_input(m, h, PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS)
+    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS, data.rows["train"])
     scores = tr.cross_validate(folded, PASSENGERS, CANDIDATES, SEED, CV_FOLDS)
     tr.fit_many(list(CANDIDATES), folded, PASSENGERS, SEED)
     folded.unpersist()
@@ -114,7 +114,7 @@ def train_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spe
     spark = train_raw.sparkSession
     write_csv(cleaning.preprocess(train_raw, spec), f"{location}/processed_train")
     data = tr.model_input(train_raw, test_raw, spec)
-    folded = tr.weighted_folds(data.train, spec, seed, k)
+    folded = tr.weighted_folds(data.train, spec, seed, k, data.rows["train"])
     try:
         scores = tr.cross_validate(folded, spec, CANDIDATES, seed, k, settings, parallelism)
         best, _mean = tr.select_best(scores)
