@@ -17,11 +17,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their stored outputs (models, splits, quarantines) below it,
-    so any executor can read them back and lineage can be cut there.
+    so any executor can read them back and lineage can be cut there.  When
+    no checkpoint folder is configured, the session's table warehouse (also
+    shared storage on a cluster) is used instead.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        d = spark.conf.get("spark.sql.warehouse.dir")
     return d.rstrip("/")
 
 
