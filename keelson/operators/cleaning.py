@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from keelson.functions import encode_lenient, encode_strict, q
 from keelson.operators.features import engineer_features
+from keelson.operators.quantiles import exact_percentiles
 from keelson.presets import PASSENGERS, TableSpec
 
 
@@ -70,35 +71,37 @@ def cast_label(df: DataFrame, label: str = "Survived") -> DataFrame:
     return df.withColumn(label, F.coalesce(checked, c).cast("int"))
 
 
-def fill_values_agg(df: DataFrame, spec: TableSpec = PASSENGERS, approx_accuracy: int | None = None):
-    """Aggregate expressions for the fill values of the columns the frame has.
+def column_mode(df: DataFrame, column: str):
+    """Most frequent non-NULL value, the smallest on ties (code point order for text).
 
-    Exact medians interpolate between the two middle values, as ``median``
-    does.  ``approx_accuracy`` switches to ``percentile_approx`` whose rank
-    error is at most 1 / accuracy of the count.
-    """
-    exprs = []
-    for c in spec.median_fill:
-        if c in df.columns:
-            x = F.col(q(c)).cast("double")
-            x = F.when(~F.isnan(x), x)
-            if approx_accuracy:
-                e = F.percentile_approx(x, F.lit(0.5), F.lit(approx_accuracy))
-            else:
-                e = F.median(x)
-            exprs.append(e.cast("double").alias(f"median_{c}"))
-    for c in spec.mode_fill:
-        if c in df.columns:
-            exprs.append(F.mode(F.col(q(c)), True).alias(f"mode_{c}"))
-    return exprs
+    A grouped count (combined map-side) and a top-1, so no buffer holds
+    all distinct values."""
+    c = F.col(q(column))
+    top = (df.where(c.isNotNull()).groupBy(c.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+           .orderBy(F.desc("_n"), F.asc("_v")).limit(1).collect())
+    return top[0]["_v"] if top else None
 
 
 def fill_values(df: DataFrame, spec: TableSpec = PASSENGERS, approx_accuracy: int | None = None) -> FillValues:
-    """Compute a table's fill values with one aggregation; only scalars reach the driver."""
-    exprs = fill_values_agg(df, spec, approx_accuracy)
-    row = df.agg(*exprs).first() if exprs else None
-    medians = {c: row[f"median_{c}"] for c in spec.median_fill if c in df.columns}
-    modes = {c: row[f"mode_{c}"] for c in spec.mode_fill if c in df.columns}
+    """Compute a table's fill values; only scalars reach the driver.
+
+    Medians are exact and interpolated (see :mod:`keelson.operators.quantiles`);
+    ``approx_accuracy`` switches to ``percentile_approx``, whose rank error is
+    at most 1 / accuracy of the count.
+    """
+    med_cols = [c for c in spec.median_fill if c in df.columns]
+    medians = {}
+    if med_cols and approx_accuracy:
+        row = df.agg(*[
+            F.percentile_approx(F.when(~F.isnan(F.col(q(c)).cast("double")), F.col(q(c)).cast("double")),
+                                F.lit(0.5), F.lit(approx_accuracy)).cast("double").alias(c)
+            for c in med_cols
+        ]).first()
+        medians = {c: row[c] for c in med_cols}
+    elif med_cols:
+        found = {r["column_name"]: r["q0"] for r in exact_percentiles(df, med_cols, [0.5]).collect()}
+        medians = {c: found.get(c) for c in med_cols}
+    modes = {c: column_mode(df, c) for c in spec.mode_fill if c in df.columns}
     return FillValues(medians, modes)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from keelson.functions import q
 from keelson.operators.cleaning import numeric_columns
+from keelson.operators.quantiles import exact_percentiles
 
 HIST_BINS = 30
 KDE_POINTS = 200
@@ -55,37 +56,42 @@ def _nan_to_null(c: str):
 def describe(df: DataFrame, columns: list | None = None, approx_accuracy: int | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles, max per numeric column.
 
-    Exact quartiles interpolate linearly at (count - 1) * p, as ``percentile``
-    does; it keeps each distinct value in memory.  ``approx_accuracy`` uses
-    ``percentile_approx`` instead, whose rank error is at most count / accuracy.
+    Exact quartiles interpolate linearly at (count - 1) * p and stay exact at
+    any number of distinct values (:mod:`keelson.operators.quantiles`).
+    ``approx_accuracy`` uses ``percentile_approx`` instead, whose rank error
+    is at most count / accuracy.
     """
     if columns is None:
         columns = [name for _, name in numeric_columns(df.schema)]
     aggs = []
     for i, c in enumerate(columns):
         x = _nan_to_null(c)
-        if approx_accuracy:
-            quart = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(approx_accuracy))
-        else:
-            quart = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), quart.alias(f"qs{i}"),
+            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
         ]
+        if approx_accuracy:
+            aggs.append(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
+                                            F.lit(approx_accuracy)).alias(f"qs{i}"))
     entries = [
         F.struct(
             F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
             F.col(f"mean{i}").cast("double").alias("mean"),
             F.when(F.col(f"n{i}") >= 2, F.col(f"sd{i}")).cast("double").alias("std"),
             F.col(f"min{i}").cast("double").alias("min"),
-            F.col(f"qs{i}")[0].cast("double").alias("p25"),
-            F.col(f"qs{i}")[1].cast("double").alias("p50"),
-            F.col(f"qs{i}")[2].cast("double").alias("p75"),
+            *([F.col(f"qs{i}")[k].cast("double").alias(f"p{k}") for k in range(3)] if approx_accuracy else []),
             F.col(f"max{i}").cast("double").alias("max"),
         )
         for i, c in enumerate(columns)
     ]
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    stats = df.agg(*aggs).select(F.inline(F.array(*entries)))
+    if approx_accuracy:
+        return stats.select("column_name", "count", "mean", "std", "min",
+                            F.col("p0").alias("p25"), F.col("p1").alias("p50"), F.col("p2").alias("p75"), "max")
+    quart = exact_percentiles(df, columns, [0.25, 0.5, 0.75]).select(
+        "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
+    return stats.join(F.broadcast(quart), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def class_balance(df: DataFrame, label: str = "Survived") -> DataFrame:
@@ -226,12 +232,8 @@ def box_stats(df: DataFrame, value: str = "Fare", keys: tuple = ("Pclass", "Surv
     count per key group.  Quartiles per group (small), then one conditional pass."""
     x = _nan_to_null(value)
     present = df.where(x.isNotNull()).select(*[F.col(q(k)) for k in keys], x.alias("_v"))
-    quart = present.groupBy(*[q(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_qs"),
-    ).select(
-        *[q(k) for k in keys], "n",
-        F.col("_qs")[0].alias("q1"), F.col("_qs")[1].alias("median"), F.col("_qs")[2].alias("q3"),
+    quart = exact_percentiles(present, ["_v"], [0.25, 0.5, 0.75], list(keys)).select(
+        *[q(k) for k in keys], "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(
         *[q(k) for k in keys],

@@ -48,17 +48,11 @@ def drop_unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fill_rows(spark: SparkSession, data_dir: str, approx_accuracy: int | None) -> DataFrame:
-    parts = []
+    rows = []
     for name in ("manifest", "holdout"):
-        t = read_table(spark, data_dir, name)
-        exprs = cleaning.fill_values_agg(t, PASSENGERS, approx_accuracy)
-        parts.append(t.agg(*exprs).select(
-            F.lit(name).alias("table"),
-            F.col("median_Age").alias("age_median"),
-            F.col("median_Fare").alias("fare_median"),
-            F.col("mode_Embarked").alias("embarked_mode"),
-        ))
-    return parts[0].unionByName(parts[1])
+        fills = cleaning.fill_values(read_table(spark, data_dir, name), PASSENGERS, approx_accuracy)
+        rows.append((name, fills.medians.get("Age"), fills.medians.get("Fare"), fills.modes.get("Embarked")))
+    return spark.createDataFrame(rows, "table string, age_median double, fare_median double, embarked_mode string")
 
 
 def table_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
