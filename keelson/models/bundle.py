@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from keelson.functions import q
 from keelson.operators.cleaning import FillValues, apply_fill_values, drop_columns, encode_categoricals
 from keelson.operators.features import engineer_features, recompute_fare_per_person
 from keelson.operators.scaling import ScalerParams, apply_scaler
@@ -100,7 +99,3 @@ def feature_importances(model: SurvivalModel) -> list[tuple[str, int, float]]:
     imp = fitted.featureImportances.toArray()
     feats = model.scaler.features
     return [(f, i + 1, float(imp[i])) for i, f in enumerate(feats)]
-
-
-def id_cols(df: DataFrame, names) -> list:
-    return [F.col(q(c)) for c in names if c in df.columns]

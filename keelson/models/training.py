@@ -143,20 +143,31 @@ def _weighted_accuracy(model, rows: DataFrame, label: str) -> float:
 
 def cross_validate(folded: DataFrame, spec: TableSpec = PASSENGERS, candidates=CANDIDATES,
                    seed: int = SEED, k: int = CV_FOLDS, settings: dict | None = None,
-                   parallelism: int = DEFAULT_PARALLELISM) -> list[tuple[str, int, int, float]]:
-    """(model, position, fold, accuracy) for every candidate and fold."""
+                   parallelism: int = DEFAULT_PARALLELISM, refit: bool = False):
+    """(model, position, fold, accuracy) for every candidate and fold.
+
+    With ``refit`` every candidate is also fitted on all rows, in the same
+    pool as the fold fits, and the result is ``(scores, {name: PipelineModel})``.
+    """
     tasks = [(pos, name, f) for pos, name in enumerate(candidates, start=1) for f in range(1, k + 1)]
+    if refit:
+        tasks += [(pos, name, None) for pos, name in enumerate(candidates, start=1)]
     # Submit the longest fits first so they do not start last.
-    tasks.sort(key=lambda t: SLOWEST_FIRST.get(t[1], len(SLOWEST_FIRST)))
+    tasks.sort(key=lambda t: (SLOWEST_FIRST.get(t[1], len(SLOWEST_FIRST)), t[2] is None))
 
     def run(task):
         pos, name, f = task
+        if f is None:
+            return ("refit", name, fit_classifier(name, folded, spec, seed, settings))
         fitted = _fit(name, folded.where(F.col("fold") != f), spec, seed, settings)
-        return (name, pos, f, _weighted_accuracy(fitted, folded.where(F.col("fold") == f), spec.label))
+        return ("score", name, (name, pos, f, _weighted_accuracy(fitted, folded.where(F.col("fold") == f), spec.label)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, tasks))
-    return sorted(results, key=lambda r: (r[1], r[2]))
+    scores = sorted((r[2] for r in results if r[0] == "score"), key=lambda r: (r[1], r[2]))
+    if not refit:
+        return scores
+    return scores, {r[1]: r[2] for r in results if r[0] == "refit"}
 
 
 def select_best(scores: list[tuple[str, int, int, float]]) -> tuple[str, float]:
@@ -178,14 +189,6 @@ def fit_classifier(name: str, folded: DataFrame, spec: TableSpec = PASSENGERS, s
     return PipelineModel(stages=[assembler, fitted])
 
 
-def fit_many(names, folded: DataFrame, spec: TableSpec = PASSENGERS, seed: int = SEED,
-             settings: dict | None = None, parallelism: int = DEFAULT_PARALLELISM) -> dict:
-    """Fit several candidates on all training rows concurrently."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(lambda n: fit_classifier(n, folded, spec, seed, settings), names))
-    return dict(zip(names, fitted))
-
-
 def make_bundle(name: str, classifier, data: ModelInput, spec: TableSpec = PASSENGERS) -> SurvivalModel:
     return SurvivalModel(candidate=name, fills=data.train_fills, scaler=data.scaler,
                          classifier=classifier, spec=spec)

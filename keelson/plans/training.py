@@ -95,8 +95,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     m, h = _tables(spark, data_dir)
     data = tr.model_input(m, h, PASSENGERS)
     folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS, data.rows["train"])
-    scores = tr.cross_validate(folded, PASSENGERS, CANDIDATES, SEED, CV_FOLDS)
-    tr.fit_many(list(CANDIDATES), folded, PASSENGERS, SEED)
+    scores, _refits = tr.cross_validate(folded, PASSENGERS, CANDIDATES, SEED, CV_FOLDS, refit=True)
     folded.unpersist()
     return spark.createDataFrame(scores, "model string, position int, fold int, accuracy double")
 
