@@ -101,6 +101,15 @@ def model_input(train_raw: DataFrame, test_raw: DataFrame, spec: TableSpec = PAS
     )
 
 
+def use_session_checkpoint_dir(spark) -> None:
+    """Let MLlib checkpoint long boosting lineages in the folder the session names
+    in ``spark.checkpoint.dir`` (read from the session, never invented here)."""
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d and not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+
+
 def fit_partitions(n_rows: int, parallelism: int | None = None) -> int:
     """Partitions of the training rows: grows with the rows, capped at four per core
     of the cluster (fixed for a given cluster, so refits stay reproducible)."""
@@ -113,6 +122,7 @@ def weighted_folds(train: DataFrame, spec: TableSpec = PASSENGERS, seed: int = S
     """Distinct training rows with fold and copy count, assembled, in a fixed
     partitioning and order (so seeded learners give the same model on rerun),
     cached and materialised before the first fit."""
+    use_session_checkpoint_dir(train.sparkSession)
     cols = [spec.label, *spec.features]
     pieces = fold_pieces(train.select(*[F.col(q(c)) for c in cols]), spec.label, seed, k)
     parts = fit_partitions(n_rows if n_rows is not None else train.count(),
