@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from keelson.functions import encode_lenient, encode_strict, q
 from keelson.operators.features import engineer_features
-from keelson.operators.quantiles import exact_percentiles
+from keelson.operators.quantiles import DISTINCT_IN_MEMORY, percentiles_distributed
 from keelson.presets import PASSENGERS, TableSpec
 
 
@@ -85,24 +85,45 @@ def column_mode(df: DataFrame, column: str):
 def fill_values(df: DataFrame, spec: TableSpec = PASSENGERS, approx_accuracy: int | None = None) -> FillValues:
     """Compute a table's fill values; only scalars reach the driver.
 
-    Medians are exact and interpolated (see :mod:`keelson.operators.quantiles`);
-    ``approx_accuracy`` switches to ``percentile_approx``, whose rank error is
-    at most 1 / accuracy of the count.
+    One pass estimates distinct counts.  Columns within the in-memory bound
+    then share one aggregation (exact interpolated ``median``, or
+    ``percentile_approx`` with rank error at most 1 / accuracy, and
+    ``mode`` with the smallest value on ties); wider columns take the
+    distributed exact paths.
     """
     med_cols = [c for c in spec.median_fill if c in df.columns]
-    medians = {}
-    if med_cols and approx_accuracy:
-        row = df.agg(*[
-            F.percentile_approx(F.when(~F.isnan(F.col(q(c)).cast("double")), F.col(q(c)).cast("double")),
-                                F.lit(0.5), F.lit(approx_accuracy)).cast("double").alias(c)
-            for c in med_cols
-        ]).first()
-        medians = {c: row[c] for c in med_cols}
-    elif med_cols:
-        found = {r["column_name"]: r["q0"] for r in exact_percentiles(df, med_cols, [0.5]).collect()}
-        medians = {c: found.get(c) for c in med_cols}
-    modes = {c: column_mode(df, c) for c in spec.mode_fill if c in df.columns}
-    return FillValues(medians, modes)
+    mode_cols = [c for c in spec.mode_fill if c in df.columns]
+    if not med_cols and not mode_cols:
+        return FillValues({}, {})
+
+    def num(c):
+        x = F.col(q(c)).cast("double")
+        return F.when(~F.isnan(x), x)
+
+    est = df.agg(
+        *[F.approx_count_distinct(num(c)).alias(f"m{i}") for i, c in enumerate(med_cols)],
+        *[F.approx_count_distinct(F.col(q(c))).alias(f"o{i}") for i, c in enumerate(mode_cols)],
+    ).first()
+    small_med = [c for i, c in enumerate(med_cols) if approx_accuracy or est[f"m{i}"] <= DISTINCT_IN_MEMORY]
+    small_mode = [c for i, c in enumerate(mode_cols) if est[f"o{i}"] <= DISTINCT_IN_MEMORY]
+    aggs = []
+    for c in small_med:
+        if approx_accuracy:
+            aggs.append(F.percentile_approx(num(c), F.lit(0.5), F.lit(approx_accuracy)).cast("double").alias(f"med_{c}"))
+        else:
+            aggs.append(F.median(num(c)).cast("double").alias(f"med_{c}"))
+    aggs += [F.mode(F.col(q(c)), True).alias(f"mode_{c}") for c in small_mode]
+    row = df.agg(*aggs).first() if aggs else None
+    medians = {c: row[f"med_{c}"] for c in small_med}
+    modes = {c: row[f"mode_{c}"] for c in small_mode}
+    wide_med = [c for c in med_cols if c not in small_med]
+    if wide_med:
+        found = {r["column_name"]: r["q0"] for r in percentiles_distributed(df, wide_med, [0.5]).collect()}
+        medians.update({c: found.get(c) for c in wide_med})
+    for c in mode_cols:
+        if c not in small_mode:
+            modes[c] = column_mode(df, c)
+    return FillValues({c: medians.get(c) for c in med_cols}, {c: modes.get(c) for c in mode_cols})
 
 
 def apply_fill_values(df: DataFrame, fills: FillValues) -> DataFrame:

@@ -95,13 +95,8 @@ def exact_percentiles(df: DataFrame, columns, probs, group_cols=(), bound: int =
     est = df.groupBy(*[F.col(q(g)) for g in group_cols]).agg(
         *[F.approx_count_distinct(_value(c)).alias(f"d{i}") for i, c in enumerate(columns)]
     )
-    per_row = [F.col(f"d{i}") for i in range(len(columns))]
-    widest_row = F.greatest(*per_row) if len(per_row) > 1 else per_row[0]
-    widest = est.agg(F.max(widest_row).alias("m")).first()["m"]
-    small = [c for c in columns]
-    if widest is not None and widest > bound:
-        per_col = est.agg(*[F.max(f"d{i}").alias(c) for i, c in enumerate(columns)]).first()
-        small = [c for c in columns if (per_col[c] or 0) <= bound]
+    per_col = est.agg(*[F.max(f"d{i}").alias(f"d{i}") for i in range(len(columns))]).first()
+    small = [c for i, c in enumerate(columns) if (per_col[f"d{i}"] or 0) <= bound]
     large = [c for c in columns if c not in small]
     parts = []
     if small:
