@@ -91,3 +91,24 @@ def test_csv_file_reader_types_and_missing_tokens(spark, scratch):
     assert rows[0].Age == 38.0 and rows[0].Fare is None and rows[0].Code is None
     assert rows[2].Name == 'Doe, Mrs. "Jo"' and rows[2].Age is None
     assert rows[1].Name is None
+
+
+def test_lookup_join_shuffle_path(spark):
+    from keelson.operators.joins import join_lookup
+
+    big = spark.range(1000).selectExpr("id % 7 AS k", "id")
+    small = spark.range(7).selectExpr("id AS k", "id * 10 AS v")
+    broadcast = sorted(map(tuple, join_lookup(big, small, "k").collect()))
+    shuffled = sorted(map(tuple, join_lookup(big, small, "k", max_rows=0).collect()))
+    assert broadcast == shuffled and len(shuffled) == 1000
+
+
+def test_ingest_without_broadcast_matches(spark, monkeypatch):
+    from keelson.operators import joins
+
+    lines = _lines(spark)
+    with_broadcast = sorted(map(tuple, csv_lines.parse_lines(lines).collect()), key=str)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(csv_lines, "join_lookup", lambda b, s, on, how="inner": joins.join_lookup(b, s, on, how, 0))
+    without = sorted(map(tuple, csv_lines.parse_lines(lines).collect()), key=str)
+    assert with_broadcast == without

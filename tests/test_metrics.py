@@ -69,3 +69,14 @@ def test_auc_edge_cases(spark):
     assert metrics.roc_auc(tied, ["model"]).first().roc_auc == 0.5
     one = spark.createDataFrame([("m", 1, 0.3), ("m", 1, 0.7)], "model string, Survived int, score double")
     assert metrics.roc_auc(one, ["model"]).first().roc_auc is None
+
+
+def test_auc_with_a_hot_score(spark, monkeypatch):
+    # A third of the rows share one score; buckets must still give the exact answer.
+    monkeypatch.setattr(metrics, "SCORES_PER_BUCKET", 5)
+    rng = random.Random(11)
+    rows = [("m", rng.randint(0, 1), round(rng.random(), 3)) for _ in range(400)]
+    rows += [("m", i % 2, 0.42) for i in range(200)]
+    df = spark.createDataFrame(rows, "model string, Survived int, score double")
+    got = metrics.roc_auc(df, ["model"]).first().roc_auc
+    assert abs(got - _auc_brute([r[1] for r in rows], [r[2] for r in rows])) < 1e-12
