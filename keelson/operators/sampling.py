@@ -2,12 +2,15 @@
 
 Identical rows are interchangeable, so rows are first collapsed to distinct
 rows with a copy count (map-side combined, so a group of copies holding a
-large share of the table never lands whole in one task).  Distinct rows are
-ordered within their class by a seeded hash of their content; a row's rank
-comes from exact running totals (see :mod:`keelson.operators.ranking`).
-Each distinct row then carries how many of its copies go to each split or
-fold.  Learners take those counts as weights; ``expand_copies`` turns them
-back into one row per input row.
+large share of the table never lands whole in one task).  A row with more
+than CHUNK copies is cut into chunks of at most CHUNK copies.  Chunks are
+ordered within their class by a seeded hash of the row content and chunk
+number, so the chunks of one hot row scatter over buckets and tasks; a
+chunk's rank comes from exact running totals (see
+:mod:`keelson.operators.ranking`).  Each chunk then carries how many of its
+copies go to each split or fold.  Learners take those counts as weights;
+``expand_copies`` turns them back into one row per input row, at most
+CHUNK rows from any one input row.
 
 Definitions (per class c with n_c rows, rank r from 0):
 
@@ -43,23 +46,24 @@ def class_counts(df: DataFrame, label: str) -> dict:
 
 
 def ranked_distinct(df: DataFrame, label: str, seed: int, counts: dict) -> DataFrame:
-    """Distinct rows with their copy count and the 0-based rank of their first copy
-    within the class (column ``_start``)."""
+    """Chunks of distinct rows with their copy count (at most CHUNK) and the 0-based
+    rank of their first copy within the class (column ``_start``)."""
     cols = df.columns
-    h1, h2 = hash_order(cols, seed)
     n = sum(counts.values())
     bits = bucket_bits(n)
-    distinct = (
-        df.groupBy(*[F.col(q(c)) for c in cols])
-        .agg(F.count(F.lit(1)).alias(COPIES))
-        .withColumns({"_h1": h1, "_h2": h2})
-        .withColumn("_bucket", hash_bucket(F.col("_h1"), bits))
-    )
+    total = F.col(COPIES)
+    distinct = df.groupBy(*[F.col(q(c)) for c in cols]).agg(F.count(F.lit(1)).alias(COPIES))
+    chunked = distinct.select(
+        *[F.col(q(c)) for c in cols], total,
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((total - 1) / CHUNK))).alias("_chunk"),
+    ).withColumn(COPIES, F.least(F.lit(CHUNK).cast("long"), total - F.col("_chunk") * CHUNK))
+    h1, h2 = hash_order([*cols, "_chunk"], seed)
+    keyed = chunked.withColumns({"_h1": h1, "_h2": h2}).withColumn("_bucket", hash_bucket(F.col("_h1"), bits))
     ranked = running_total_before(
-        distinct, [label], "_bucket", ["_h1", "_h2"], COPIES, "_start",
+        keyed, [label], "_bucket", ["_h1", "_h2"], COPIES, "_start",
         n_buckets_bound=(1 << bits) * len(counts),
     )
-    return ranked.drop("_h1", "_h2", "_bucket")
+    return ranked.drop("_h1", "_h2", "_bucket", "_chunk")
 
 
 def split_quotas(counts: dict, test_share: float) -> dict:
@@ -123,20 +127,11 @@ def fold_pieces(df: DataFrame, label: str, seed: int, k: int, fold_col: str = "f
 
 
 def expand_copies(pieces: DataFrame, count_col: str = COPIES) -> DataFrame:
-    """One output row per copy.  Rows with more than CHUNK copies are cut into
-    chunks that are spread over tasks before they are expanded."""
+    """One output row per copy.  Pieces made here hold at most CHUNK copies, so no
+    task expands more than that from one input row."""
     keep = [q(c) for c in pieces.columns if c != count_col]
-    n = F.col(count_col)
-    light = pieces.where(n <= CHUNK)
-    heavy = (
-        pieces.where(n > CHUNK)
-        .select(*keep, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / CHUNK))).alias("_chunk"))
-        .select(*keep, F.least(F.lit(CHUNK).cast("long"), F.col("_n") - F.col("_chunk") * CHUNK).alias(count_col), F.col("_chunk"))
-        .repartition(F.xxhash64(*[F.col(c) for c in keep], F.col("_chunk")))
-        .drop("_chunk")
-    )
-    both = light.unionByName(heavy)
-    return both.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), F.col(count_col).cast("long"))).alias("_i")).drop("_i")
+    n = F.col(count_col).cast("long")
+    return pieces.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), n)).alias("_i")).drop("_i")
 
 
 def stratified_split(df: DataFrame, label: str, seed: int = 42, test_share: float = 0.2,
