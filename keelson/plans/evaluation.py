@@ -38,26 +38,31 @@ def _folds(spark, data_dir):
 
 
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout rows and accuracy of each model's stored predictions."""
     rates = metrics.with_rates(metrics.confusion(_holdout(spark, data_dir), ["model"]))
     return rates.select("model", "n", "accuracy")
 
 
 def precision_recall_f1_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout confusion counts and class-1 precision, recall and F1 per model."""
     rates = metrics.with_rates(metrics.confusion(_holdout(spark, data_dir), ["model"]))
     return rates.select("model", "tp", "fp", "fn", "tn", "precision", "recall", "f1_score")
 
 
 def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact holdout ROC AUC per model, ties counted half; NULL when a class is missing."""
     return metrics.roc_auc(_holdout(spark, data_dir), ["model"]).select(
         "model", "positives", "negatives", "roc_auc")
 
 
 def classification_report_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, accuracy, macro and weighted averages per model."""
     rep = metrics.classification_report(_holdout(spark, data_dir), ["model"])
     return rep.select("model", "entry", "precision", "recall", "f1_score", "support")
 
 
 def evaluate_model_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One evaluation record per model: rounded headline metrics and the unrounded report as a map."""
     return metrics.evaluation_record(_holdout(spark, data_dir), ["model"])
 
 
@@ -79,6 +84,7 @@ def cv_summary_rows(folds: DataFrame) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: out-of-fold accuracy of each fold in fold order, their mean and population deviation."""
     return cv_summary_rows(_folds(spark, data_dir))
 
 
@@ -91,6 +97,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall, F1 and ROC AUC of every model on every fold."""
     folds = _folds(spark, data_dir)
     rates = metrics.with_rates(metrics.confusion(folds, ["model", "fold"]))
     auc = metrics.roc_auc(folds, ["model", "fold"]).select("model", "fold", "roc_auc")
@@ -99,6 +106,7 @@ def fold_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_holdout_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated accuracy against holdout accuracy per model, to expose overfitting."""
     summary = cv_summary(spark, data_dir).select("model", "mean_cv")
     hold = accuracy_by_model(spark, data_dir).select("model", F.col("accuracy").alias("holdout_accuracy"))
     return summary.join(hold, on="model", how="inner").withColumn(

@@ -29,42 +29,52 @@ def _cleaned(spark, data_dir):
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape of the raw training table: per column its position, name, type and non-NULL count, with the row count."""
     return profile.table_info(_manifest(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of each numeric raw column."""
     return profile.describe(_manifest(spark, data_dir))
 
 
 def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric summary with approximate quartiles (rank error below 0.001 of the count) for very large inputs."""
     return profile.describe(_manifest(spark, data_dir), approx_accuracy=APPROX_ACCURACY)
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every raw training column that has any; an empty string is a value."""
     return profile.missing_counts(_manifest(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of each label value in the raw training table, keyed by value."""
     return profile.class_balance(_manifest(spark, data_dir), "Survived")
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width age bins shared by both labels, counted per label, empty bins included."""
     return profile.histogram(_manifest(spark, data_dir), "Age", "Survived")
 
 
 def age_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian age density per label on a 200-point grid, scaled to the histogram's counts."""
     return profile.kde_curve(_manifest(spark, data_dir), "Age", "Survived")
 
 
 def fare_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare quartiles, whiskers (within 1.5 IQR) and outlier counts per class and label."""
     return profile.box_stats(_manifest(spark, data_dir), "Fare", ("Pclass", "Survived"))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five raw rows with the smallest passenger id, for a quick look."""
     return profile.head(_manifest(spark, data_dir), "PassengerId", 5)
 
 
 def survival_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers, survivors and survival rate per encoded title of the cleaned table."""
     cleaned = _cleaned(spark, data_dir)
     names = F.try_element_at(
         F.create_map(*[x for k, v in TITLE_CODES.items() for x in (F.lit(v), F.lit(k))]), F.col("Title"))
@@ -77,10 +87,12 @@ def survival_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate by sex, class, family size and title of the cleaned table, each grouping on its own."""
     return profile.rate_by_groups(_cleaned(spark, data_dir), list(RATE_KEYS), "Survived")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric cleaned columns, over rows where both are present."""
     return profile.correlation_pairs(_cleaned(spark, data_dir), list(CORRELATED))
 
 

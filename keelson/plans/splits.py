@@ -39,6 +39,7 @@ def resolve_evaluation_rows(train: DataFrame, test: DataFrame, label: str = "Sur
 
 
 def resolve_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation rows: the holdout table when it has labels, else a stratified split of the training table."""
     m = read_table(spark, data_dir, "manifest")
     h = read_table(spark, data_dir, "holdout")
     return resolve_evaluation_rows(m, h).select("split", "PassengerId", "Survived")
@@ -59,6 +60,7 @@ def store_split(df: DataFrame, location: str, label: str = "Survived", seed: int
 
 
 def materialize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest's stored 80/20 split (one dataset partitioned by split), written on first use and reused after."""
     m = read_table(spark, data_dir, "manifest")
     return store_split(m, work_path(spark, "splits", data_dir))
 

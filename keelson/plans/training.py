@@ -111,8 +111,8 @@ def train_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spe
     cv_scores, importances and left_out (rows without a complete feature set).
     """
     spark = train_raw.sparkSession
-    write_csv(cleaning.preprocess(train_raw, spec), f"{location}/processed_train")
     data = tr.model_input(train_raw, test_raw, spec)
+    write_csv(cleaning.preprocess(train_raw, spec, data.train_fills), f"{location}/processed_train")
     folded = tr.weighted_folds(data.train, spec, seed, k, data.rows["train"])
     try:
         scores = tr.cross_validate(folded, spec, CANDIDATES, seed, k, settings, parallelism)
@@ -152,6 +152,7 @@ def load_or_train(spark: SparkSession, data_dir: str) -> tuple[SurvivalModel, bo
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved winner's name and whether this call had to train it."""
     model, trained = load_or_train(spark, data_dir)
     return spark.createDataFrame([(model.candidate, trained)], "model string, trained boolean")
 
@@ -202,6 +203,7 @@ def top_importance_rows(importances: DataFrame, k: int = 15) -> DataFrame:
 
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen largest importances of the saved winner, ranked from smallest to largest."""
     return top_importance_rows(feature_importance(spark, data_dir), 15)
 
 
