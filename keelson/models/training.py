@@ -153,15 +153,17 @@ def _weighted_accuracy(model, rows: DataFrame, label: str) -> float:
 
 def cross_validate(folded: DataFrame, spec: TableSpec = PASSENGERS, candidates=CANDIDATES,
                    seed: int = SEED, k: int = CV_FOLDS, settings: dict | None = None,
-                   parallelism: int = DEFAULT_PARALLELISM, refit: bool = False):
+                   parallelism: int = DEFAULT_PARALLELISM, refit=False):
     """(model, position, fold, accuracy) for every candidate and fold.
 
-    With ``refit`` every candidate is also fitted on all rows, in the same
-    pool as the fold fits, and the result is ``(scores, {name: PipelineModel})``.
+    With ``refit`` (True for every candidate, or a collection of names) those
+    candidates are also fitted on all rows, in the same pool as the fold
+    fits, and the result is ``(scores, {name: PipelineModel})``.
     """
     tasks = [(pos, name, f) for pos, name in enumerate(candidates, start=1) for f in range(1, k + 1)]
     if refit:
-        tasks += [(pos, name, None) for pos, name in enumerate(candidates, start=1)]
+        wanted = set(candidates) if refit is True else set(refit)
+        tasks += [(pos, name, None) for pos, name in enumerate(candidates, start=1) if name in wanted]
     # Submit the longest fits first so they do not start last.
     tasks.sort(key=lambda t: (SLOWEST_FIRST.get(t[1], len(SLOWEST_FIRST)), t[2] is None))
 

@@ -114,10 +114,14 @@ def train_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spe
     data = tr.model_input(train_raw, test_raw, spec)
     write_csv(cleaning.preprocess(train_raw, spec, data.train_fills), f"{location}/processed_train")
     folded = tr.weighted_folds(data.train, spec, seed, k, data.rows["train"])
+    # Quick candidates are refitted on all rows while the folds run, so the
+    # winner's refit is usually ready when cross-validation ends; boosting,
+    # the slow one, is refitted only if it wins.
+    quick = [c for c in CANDIDATES if c != "gradient_boosting"]
     try:
-        scores = tr.cross_validate(folded, spec, CANDIDATES, seed, k, settings, parallelism)
+        scores, refits = tr.cross_validate(folded, spec, CANDIDATES, seed, k, settings, parallelism, refit=quick)
         best, _mean = tr.select_best(scores)
-        classifier = tr.fit_classifier(best, folded, spec, seed, settings)
+        classifier = refits.get(best) or tr.fit_classifier(best, folded, spec, seed, settings)
     finally:
         folded.unpersist()
     bundle = tr.make_bundle(best, classifier, data, spec)
