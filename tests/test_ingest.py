@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from keelson.sources import csv_lines
 from keelson.sources.sinks import read_csv, write_csv
 
@@ -74,8 +77,6 @@ def test_csv_file_reader_types_and_missing_tokens(spark, scratch):
     from keelson.sources.csv_files import read_csv_table
 
     path = f"{scratch}/raw"
-    import os
-
     os.makedirs(path)
     # Made-up CSV file with missing tokens and a quoted field holding commas and quotes.
     with open(f"{path}/part.csv", "w") as fh:
@@ -112,3 +113,12 @@ def test_ingest_without_broadcast_matches(spark, monkeypatch):
     monkeypatch.setattr(csv_lines, "join_lookup", lambda b, s, on, how="inner": joins.join_lookup(b, s, on, how, 0))
     without = sorted(map(tuple, csv_lines.parse_lines(lines).collect()), key=str)
     assert with_broadcast == without
+
+
+def test_ingest_writes_one_partitioned_dataset(spark, scratch):
+    accepted, rejected = csv_lines.ingest(_lines(spark), f"{scratch}/lines")
+    assert accepted.count() == 5 and rejected.count() == 5
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/lines/status=*")) == [
+        "status=accepted", "status=rejected"]
+    assert accepted.columns[:3] == ["file_name", "line_no", "PassengerId"]
+    assert set(r.reason for r in rejected.collect()) == {"bad_label", "bad_type", "field_count"}
