@@ -91,6 +91,15 @@ def survival_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rate_by_groups(_cleaned(spark, data_dir), list(RATE_KEYS), "Survived")
 
 
+def survival_rate_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers, survivors and survival rate per encoded port of the cleaned table
+    (code 0 also holds ports the encoding does not know)."""
+    cleaned = _cleaned(spark, data_dir)
+    return cleaned.groupBy("Embarked").agg(
+        F.count(F.lit(1)).alias("passengers"), F.sum("Survived").cast("long").alias("survivors"),
+    ).withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric cleaned columns, over rows where both are present."""
     return profile.correlation_pairs(_cleaned(spark, data_dir), list(CORRELATED))
@@ -235,3 +244,9 @@ CORRELATION_MATRIX_SQL = "WITH c AS (" + _CLEANED + ") " + " UNION ALL ".join(
     f"stddev_pop({b}) FILTER (WHERE {a} IS NOT NULL)) END AS r FROM c"
     for i, a in enumerate(CORRELATED) for b in CORRELATED[:i]
 )
+
+SURVIVAL_RATE_BY_PORT_SQL = f"""
+SELECT Embarked, count(*) AS passengers, CAST(sum(Survived) AS BIGINT) AS survivors,
+  CAST(sum(Survived) AS DOUBLE) / count(*) AS survival_rate
+FROM ({_CLEANED}) GROUP BY Embarked
+"""
