@@ -115,3 +115,21 @@ def test_refit_is_reproducible(spark):
     a = tr.fit_classifier("random_forest", folded, PASSENGERS).stages[-1]
     b = tr.fit_classifier("random_forest", tr.weighted_folds(data.train.repartition(3), PASSENGERS), PASSENGERS).stages[-1]
     assert a.featureImportances.toArray().tolist() == b.featureImportances.toArray().tolist()
+
+
+def test_prepare_uses_saved_fill_values(spark, trained):
+    loc, _train, test, _record = trained
+    model = load_model(spark, f"{loc}/model")
+    missing_age = {r.PassengerId for r in test.where("Age IS NULL").collect()}
+    prepared = model.prepare(test).collect()
+    assert missing_age
+    assert all(r.Age == model.fills.medians["Age"] for r in prepared if r.PassengerId in missing_age)
+    assert all(r.Sex in (0, 1) for r in prepared)
+
+
+def test_training_rerun_gives_the_same_record(spark, trained):
+    import tempfile
+
+    loc, train, test, record = trained
+    again = train_survival(train, test, tempfile.mkdtemp(prefix="keelson-train-", dir="/tmp")).collect()
+    assert [r.asDict(recursive=True) for r in again] == [r.asDict(recursive=True) for r in record]
