@@ -16,7 +16,12 @@ from pyspark.sql import types as T
 
 from keelson.functions import q
 from keelson.operators.cleaning import numeric_columns
-from keelson.operators.quantiles import exact_percentiles
+from keelson.operators.quantiles import (
+    DISTINCT_IN_MEMORY,
+    exact_percentiles,
+    percentiles_distributed,
+    percentiles_in_memory,
+)
 
 HIST_BINS = 30
 KDE_POINTS = 200
@@ -63,6 +68,10 @@ def describe(df: DataFrame, columns: list | None = None, approx_accuracy: int |
     """
     if columns is None:
         columns = [name for _, name in numeric_columns(df.schema)]
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, count bigint, mean double, std double, min double, p25 double, "
+                "p50 double, p75 double, max double")
     aggs = []
     for i, c in enumerate(columns):
         x = _nan_to_null(c)
@@ -84,12 +93,36 @@ def describe(df: DataFrame, columns: list | None = None, approx_accuracy: int |
         )
         for i, c in enumerate(columns)
     ]
-    stats = df.agg(*aggs).select(F.inline(F.array(*entries)))
     if approx_accuracy:
+        stats = df.agg(*aggs).select(F.inline(F.array(*entries)))
         return stats.select("column_name", "count", "mean", "std", "min",
                             F.col("p0").alias("p25"), F.col("p1").alias("p50"), F.col("p2").alias("p75"), "max")
-    quart = exact_percentiles(df, columns, [0.25, 0.5, 0.75]).select(
-        "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
+    # One pass gives the statistics and the distinct estimates that pick the
+    # quartile method; the quartiles are a second pass.
+    row = df.agg(*aggs, *[F.approx_count_distinct(_nan_to_null(c)).alias(f"d{i}")
+                          for i, c in enumerate(columns)]).first()
+    small = [c for i, c in enumerate(columns) if row[f"d{i}"] <= DISTINCT_IN_MEMORY]
+    large = [c for c in columns if c not in small]
+    parts = []
+    if small:
+        parts.append(percentiles_in_memory(df, small, [0.25, 0.5, 0.75]))
+    if large:
+        parts.append(percentiles_distributed(df, large, [0.25, 0.5, 0.75]))
+    quart = parts[0]
+    for p in parts[1:]:
+        quart = quart.unionByName(p)
+    quart = quart.select("column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
+
+    def num(v):
+        return None if v is None else float(v)
+
+    stat_rows = [
+        (c, int(row[f"n{i}"]), num(row[f"mean{i}"]),
+         num(row[f"sd{i}"]) if row[f"n{i}"] >= 2 else None, num(row[f"min{i}"]), num(row[f"max{i}"]))
+        for i, c in enumerate(columns)
+    ]
+    stats = df.sparkSession.createDataFrame(
+        stat_rows, "column_name string, count bigint, mean double, std double, min double, max double")
     return stats.join(F.broadcast(quart), "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
