@@ -18,12 +18,12 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs write their stored outputs (models, splits, quarantines) below it,
     so any executor can read them back and lineage can be cut there.  When
-    no checkpoint folder is configured, the session's table warehouse (also
-    shared storage on a cluster) is used instead.
+    no checkpoint folder is configured, a folder of this application in the
+    session's table warehouse (also shared storage on a cluster) is used instead.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{spark.sparkContext.applicationId}"
     return d.rstrip("/")
 
 
