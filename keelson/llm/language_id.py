@@ -27,7 +27,7 @@ from keelson.llm.common import text_key
 SLOTS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 300
-REJECT_SHARE = 0.5
+REJECT_SHARE = 0.25
 UNKNOWN = "und"
 CHUNK = 256
 
