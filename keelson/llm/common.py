@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from keelson.sources.tables import work_root
 
-# Words whose code a task remembers at once; beyond it the memory starts anew.
-WORDS_REMEMBERED = 400_000
-
-
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write the table to a new folder below the session's shared folder and read it back.
 
@@ -38,17 +34,9 @@ def texts(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
-class WordCodes(dict):
-    """64-bit code of each word, remembered for the words that come back."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_REMEMBERED:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
-        return code
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """64-bit code of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

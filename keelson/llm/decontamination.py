@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.common import WordCodes, stored, text_key, texts
+from keelson.llm.common import stored, text_key, texts, word_codes
 from keelson.llm.substring_dedup import rolling_codes
 
 WINDOW_WORDS = 10
@@ -48,7 +48,6 @@ def _slots(codes: np.ndarray) -> np.ndarray:
 
 def _item_windows(width: int, shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordCodes()
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"].to_pylist(), texts(batch["text"])):
@@ -56,7 +55,7 @@ def _item_windows(width: int, shingle_words: int):
                 n = min(width, len(words))
                 for at in range(len(words) - n + 1 if n else 0):
                     own = words[at:at + n]
-                    codes = shingle_codes(memory.of(own), min(shingle_words, n)).view(np.int64)
+                    codes = shingle_codes(word_codes(own), min(shingle_words, n)).view(np.int64)
                     rows += [(item, b" ".join(own).decode(), n, min(shingle_words, n), k, c)
                              for k, c in enumerate(codes.tolist())]
             cols = list(zip(*rows)) or [()] * 6
@@ -89,9 +88,8 @@ def _hits(tables: dict[int, np.ndarray], codes: np.ndarray) -> Iterator[tuple[in
 
 def _count(tables):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordCodes()
         for batch in batches:
-            found = [c for text in texts(batch["text"]) for _, _, c in _hits(tables, memory.of(words_of(text)))]
+            found = [c for text in texts(batch["text"]) for _, _, c in _hits(tables, word_codes(words_of(text)))]
             codes, n = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n.astype(np.int64))],
                                              ["code", "n"])
@@ -104,14 +102,13 @@ def _candidates(tables, width: int):
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordCodes()
         for batch in batches:
             rows = []
             for i, key, text in zip(batch["id"].to_pylist(), batch["text_key"].to_pylist(), texts(batch["text"])):
                 words = words_of(text)
                 # The document's own row joins nothing; its text's hash spreads such rows.
                 rows.append((i, key, len(words), key, None, None, None))
-                for size, places, codes in _hits(tables, memory.of(words)):
+                for size, places, codes in _hits(tables, word_codes(words)):
                     for at, code in zip(places.tolist(), codes.view(np.int64).tolist()):
                         lo = max(0, at + size - width)
                         rows.append((i, key, len(words), code, at, at - lo, b" ".join(words[lo:at + width]).decode()))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.common import WordCodes, texts
+from keelson.llm.common import texts, word_codes
 
 WINDOW_WORDS = 20
 # Text whose windows one task compares, and the words it codes at a time.
@@ -34,9 +34,9 @@ FIRST = -(1 << 63)  # stands for a null id, before every other
 PACKED = "part int, id long, lo int, hi int, codes binary, ids binary, starts binary, sizes binary"
 
 
-@lru_cache(1)
+@lru_cache(None)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse, modulo 2**64."""
+    """Powers of BASE and of its inverse, modulo 2**64; asked for in powers of two only."""
     inverse = np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
     powers = np.full(n, BASE, np.uint64)
     powers[0] = inverse[0] = 1
@@ -118,7 +118,7 @@ def _pack(width: int, parts: int):
                    "starts": starts[a:b][at].tobytes(), "sizes": np.diff(np.r_[at, b - a]).astype(np.int32).tobytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, docs, held = WordCodes(), [], 0
+        docs, held = [], 0
         schema = pa.schema([("part", pa.int32()), ("id", pa.int64()), ("lo", pa.int32()), ("hi", pa.int32()),
                             *[(c, pa.binary()) for c in ("codes", "ids", "starts", "sizes")]])
         for batch in batches:
@@ -126,7 +126,7 @@ def _pack(width: int, parts: int):
                 words = (text or b"").split()
                 if len(words) < width:
                     continue
-                docs.append((i, memory.of(words)))
+                docs.append((i, word_codes(words)))
                 held += len(words)
                 if held >= BATCH_WORDS:
                     yield pa.RecordBatch.from_pylist(list(flush(docs)), schema)
