@@ -19,7 +19,6 @@ from keelson.llm.common import stored
 
 OPEN, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
-MAX_DOUBLINGS = 24
 # What follows the first character of a control string of the common templates.
 CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 
@@ -53,10 +52,10 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
     hop = stored(messages.select("tree", "node", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"),
                                  F.lit(1).cast("long").alias("length")), "replies")
     leaves = hop.join(hop.select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti").select("tree", "node")
-    hops = []
-    for _ in range(MAX_DOUBLINGS):
-        if hop.where("up IS NOT NULL").isEmpty():
-            break
+    hops, left = [], None
+    while left != (now := hop.where("up IS NOT NULL").count()) and now:
+        # Every doubling takes some messages to their root; where none got there, only cycles are left.
+        left = now
         hops.append(hop)
         above = hop.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"),
                            F.col("length").alias("_length"))

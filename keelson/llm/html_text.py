@@ -195,8 +195,14 @@ def table_lines(table: Node) -> list[str]:
                 widths[at] = max([widths.get(at, 0), *(min(len(x), MAX_PADDING) for x in lines)])
             at += _span(cell)
         cells.append(own)
+    for row, own in zip(rows, cells):
+        for cell, (at, lines) in zip(row, own):
+            last = at + _span(cell) - 1
+            if last > at:  # what a spanning cell needs beyond its columns widens the last of them
+                there = sum(widths[k] + 2 for k in range(at, last) if widths.get(k))
+                widths[last] = max(widths.get(last, 0), max([0, *(min(len(x), MAX_PADDING) for x in lines)]) - there)
     starts, total = {}, 0
-    for k in range(max([0, *(own[-1][0] + 1 for own in cells if own)])):
+    for k in range(max([0, *widths, *(own[-1][0] for own in cells if own)]) + 1):
         starts[k] = total
         total += widths.get(k, 0) + 2 if widths.get(k) else 0
     out = list(before.done)
