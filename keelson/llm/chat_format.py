@@ -68,7 +68,7 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
     for k, step in enumerate(hops):
         further = path.join(step.where("up IS NOT NULL").select("tree", "node", "up"), ["tree", "node"]) \
             .select("tree", "branch", F.col("position") - (1 << k), "up")
-        path = path.union(further)
+        path = stored(path.union(further), "branches")  # else every step would double the plan
     return path
 
 
