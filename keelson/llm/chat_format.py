@@ -59,9 +59,11 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
         hops.append(hop)
         above = hop.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"),
                            F.col("length").alias("_length"))
-        hop = stored(hop.join(above, ["tree", "up"], "left").select(
+        further = hop.where("up IS NOT NULL").join(above, ["tree", "up"], "left").select(
             "tree", "node", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length")), "replies")
+            (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length"))
+        # Messages that have reached their root are done; a long branch doesn't make them join again.
+        hop = stored(hop.where("up IS NULL").union(further.select(*hop.columns)), "replies")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "node"))
     path = leaves.join(hop.where("up IS NULL"), ["tree", "node"]).withColumn("branch", rank).where(F.col("branch") <= best) \
         .select("tree", "branch", F.col("length").alias("position"), "node")
