@@ -1,26 +1,26 @@
 """A saved survival model: fill values, scaler and classifier, stored together.
 
 The classifier (feature assembler + fitted learner) is an MLlib
-``PipelineModel``; fill values, scaler parameters and the candidate name
-are a small JSON document beside it.  That document is written last, so a
-folder without it is an incomplete model and is replaced on the next save.
+``PipelineModel`` in a folder of its own; fill values, scaler parameters and
+the candidate name are in the record that then makes it the current model.  A
+save that stops halfway leaves the earlier model, whole, in force.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from keelson.operators.cleaning import FillValues, apply_fill_values, drop_columns, encode_categoricals
 from keelson.operators.features import engineer_features, recompute_fare_per_person
 from keelson.operators.scaling import ScalerParams, apply_scaler
 from keelson.presets import PASSENGERS, TableSpec
+from keelson.sources.published import latest, publish
 
 
 @dataclass
@@ -30,6 +30,7 @@ class SurvivalModel:
     scaler: ScalerParams
     classifier: PipelineModel
     spec: TableSpec = PASSENGERS
+    version: str = ""  # of the saved copy it was loaded from
 
     # --- applying -------------------------------------------------------
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -55,39 +56,26 @@ class SurvivalModel:
         return self.score_scaled(self.scale(features))
 
     # --- storage --------------------------------------------------------
-    def params_json(self) -> str:
-        return json.dumps({
-            "candidate": self.candidate,
-            "fills": self.fills.as_dict(),
-            "scaler": self.scaler.as_dict(),
-        })
-
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the classifier, then the parameters document that marks completion."""
-        self.classifier.write().overwrite().save(f"{path}/classifier")
-        spark.createDataFrame([(self.params_json(),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/params")
+        """Write the classifier to a new folder, then publish it with its parameters."""
+        version = uuid.uuid4().hex
+        self.classifier.write().save(f"{path}/{version}")
+        publish(spark, path, {"version": version, "candidate": self.candidate, "fills": self.fills.as_dict(),
+                              "scaler": self.scaler.as_dict()})
 
 
 def load_model(spark: SparkSession, path: str, spec: TableSpec = PASSENGERS) -> SurvivalModel | None:
-    """The saved model at ``path``, or None when it is absent or incomplete."""
-    try:
-        doc = spark.read.text(f"{path}/params").first()
-    except AnalysisException:
-        return None
-    if doc is None:
-        return None
-    try:
-        classifier = PipelineModel.load(f"{path}/classifier")
-    except Exception:
+    """The latest complete model saved at ``path``, or None when there is none."""
+    d = latest(spark, path)
+    if d is None:
         return None
-    d = json.loads(doc["value"])
     return SurvivalModel(
         candidate=d["candidate"],
         fills=FillValues.from_dict(d["fills"]),
         scaler=ScalerParams.from_dict(d["scaler"]),
-        classifier=classifier,
+        classifier=PipelineModel.load(f"{path}/{d['version']}"),
         spec=spec,
+        version=d["version"],
     )
 
 

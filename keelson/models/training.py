@@ -59,6 +59,7 @@ class PreparedTable:
 @dataclass
 class ModelInput:
     train: DataFrame
+    unscaled: DataFrame  # the training rows before standardisation
     test: DataFrame
     scaler: ScalerParams
     train_fills: FillValues
@@ -92,6 +93,7 @@ def model_input(train_raw: DataFrame, test_raw: DataFrame, spec: TableSpec = PAS
     scaler = fit_scaler(train.features, spec.features)
     return ModelInput(
         train=apply_scaler(train.features, scaler),
+        unscaled=train.features,
         test=apply_scaler(test.features, scaler),
         scaler=scaler,
         train_fills=train.fills,
@@ -110,29 +112,31 @@ def use_session_checkpoint_dir(spark) -> None:
         sc.setCheckpointDir(d)
 
 
-def fit_partitions(n_rows: int, parallelism: int | None = None) -> int:
-    """Partitions of the training rows: grows with the rows, capped at four per core
-    of the cluster (fixed for a given cluster, so refits stay reproducible)."""
-    parts = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
-    return min(parts, 4 * parallelism) if parallelism else parts
+def fit_partitions(n_rows: int) -> int:
+    """Partitions of the training rows.  Learners seed by partition, so the row count alone decides."""
+    return max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
 
 
-def weighted_folds(train: DataFrame, spec: TableSpec = PASSENGERS, seed: int = SEED,
-                   k: int = CV_FOLDS, n_rows: int | None = None) -> DataFrame:
-    """Distinct training rows with fold and copy count, assembled, in a fixed
-    partitioning and order (so seeded learners give the same model on rerun),
-    cached and materialised before the first fit."""
-    use_session_checkpoint_dir(train.sparkSession)
+def weighted_rows(data: ModelInput, spec: TableSpec = PASSENGERS, seed: int = SEED, k: int | None = CV_FOLDS,
+                  n_partitions: int | None = None) -> DataFrame:
+    """Distinct training rows with copy count and, unless ``k`` is None, a fold;
+    standardised, assembled, cached and materialised before the first fit.
+
+    Folds, partitions and order follow the unscaled values, so how the raw rows were
+    laid out changes neither folds nor seeded learners.
+    """
+    use_session_checkpoint_dir(data.train.sparkSession)
     cols = [spec.label, *spec.features]
-    pieces = fold_pieces(train.select(*[F.col(q(c)) for c in cols]), spec.label, seed, k)
-    parts = fit_partitions(n_rows if n_rows is not None else train.count(),
-                           train.sparkSession.sparkContext.defaultParallelism)
-    assembled = VectorAssembler(inputCols=list(spec.features), outputCol=FEATURES_COL).transform(pieces)
-    ordered = (
-        assembled.repartition(parts, *[F.col(q(c)) for c in cols], F.col("fold"))
-        .sortWithinPartitions(*[F.col(q(c)) for c in cols], F.col("fold"))
-    )
-    cached = ordered.select(F.col(q(spec.label)), FEATURES_COL, "fold", COPIES).persist()
+    rows = data.unscaled.select(*[F.col(q(c)) for c in cols])
+    if k is None:
+        pieces = rows.groupBy(*[F.col(q(c)) for c in cols]).agg(F.count(F.lit(1)).alias(COPIES)).withColumn("fold", F.lit(0))
+    else:
+        pieces = fold_pieces(rows, spec.label, seed, k)
+    keys = [F.col(q(c)) for c in [*cols, "fold"]]
+    ordered = pieces.repartition(n_partitions or fit_partitions(data.rows["train"]), *keys).sortWithinPartitions(*keys)
+    assembled = VectorAssembler(inputCols=list(spec.features), outputCol=FEATURES_COL) \
+        .transform(apply_scaler(ordered, data.scaler))
+    cached = assembled.select(F.col(q(spec.label)), FEATURES_COL, "fold", COPIES).persist()
     cached.count()
     return cached
 

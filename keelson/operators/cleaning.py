@@ -137,11 +137,16 @@ def apply_fill_values(df: DataFrame, fills: FillValues) -> DataFrame:
 
 
 def encode_categoricals(df: DataFrame, spec: TableSpec = PASSENGERS) -> DataFrame:
-    """Strict codes (error on anything unknown) and lenient codes (default on unknown)."""
+    """Strict codes (error on anything unknown) and lenient codes (default on unknown).
+
+    The strict check is a filter that lets every row pass or fails the job, so it
+    also runs where a later step doesn't use the column.
+    """
     new = {}
     for c, codes in spec.strict_codes.items():
         if c in df.columns:
             new[c] = encode_strict(F.col(q(c)), codes, c)
+            df = df.where(new[c].isNotNull())
     for c, codes in spec.lenient_codes.items():
         if c in df.columns:
             new[c] = encode_lenient(F.col(q(c)), codes, spec.lenient_default)

@@ -54,12 +54,15 @@ def hash_bucket(h: Column, bits: int) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
-def quantile_buckets(df: DataFrame, col: str, out: str, n_buckets: int, rel_error: float = 1e-3) -> DataFrame:
-    """Order-preserving bucket index from approximate quantile edges of ``col``."""
+def quantile_buckets(df: DataFrame, col: str, out: str, n_buckets: int) -> DataFrame:
+    """Order-preserving bucket index from approximate quantile edges of ``col``.
+
+    The edges' rank error is a tenth of a bucket, so more buckets are smaller ones.
+    """
     if n_buckets <= 1:
         return df.withColumn(out, F.lit(0.0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = sorted(set(df.approxQuantile(col, probs, rel_error)))
+    edges = sorted(set(df.approxQuantile(col, probs, min(1e-3, 0.1 / n_buckets))))
     splits = [-math.inf] + [e for e in edges if math.isfinite(e)] + [math.inf]
     return Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep").transform(df)
 

@@ -34,14 +34,17 @@ class ScalerParams:
 
 
 def fit_scaler(df: DataFrame, features) -> ScalerParams:
-    """Mean and population deviation of every feature, in one aggregation."""
+    """Mean and population deviation of every feature, in one aggregation.
+
+    Twelve digits are kept: the last ones depend on the order in which rows are summed.
+    """
     exprs = []
     for i, c in enumerate(features):
         x = F.col(q(c)).cast("double")
         exprs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
     row = df.agg(*exprs).first()
-    means = tuple(row[f"m{i}"] for i in range(len(features)))
-    stds = tuple(row[f"s{i}"] for i in range(len(features)))
+    means, stds = (tuple(None if row[f"{k}{i}"] is None else float(f"{row[f'{k}{i}']:.12g}")
+                         for i in range(len(features))) for k in "ms")
     return ScalerParams(tuple(features), means, stds)
 
 

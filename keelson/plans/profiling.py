@@ -100,6 +100,14 @@ def survival_rate_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
 
 
+def survival_rate_by_deck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers, survivors and survival rate per cabin deck of the raw table; a missing
+    deck is a group of its own."""
+    return read_table(spark, data_dir, "manifest").groupBy("deck").agg(
+        F.count(F.lit(1)).alias("passengers"), F.sum("Survived").cast("long").alias("survivors"),
+    ).withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric cleaned columns, over rows where both are present."""
     return profile.correlation_pairs(_cleaned(spark, data_dir), list(CORRELATED))
@@ -250,3 +258,9 @@ SELECT Embarked, count(*) AS passengers, CAST(sum(Survived) AS BIGINT) AS surviv
   CAST(sum(Survived) AS DOUBLE) / count(*) AS survival_rate
 FROM ({_CLEANED}) GROUP BY Embarked
 """
+
+SURVIVAL_RATE_BY_DECK_SQL = """
+SELECT deck, count(*) AS passengers, CAST(sum(Survived) AS BIGINT) AS survivors,
+  CAST(sum(Survived) AS DOUBLE) / count(*) AS survival_rate
+FROM manifest GROUP BY deck
+"""

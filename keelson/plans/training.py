@@ -61,8 +61,9 @@ def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_score(spark, data_dir, name: str) -> tuple[DataFrame, object]:
     m, h = _tables(spark, data_dir)
     data = tr.model_input(m, h, PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS, data.rows["train"])
-    classifier = tr.fit_classifier(name, folded, PASSENGERS, SEED)
+    rows = tr.weighted_rows(data, PASSENGERS, SEED, k=None)
+    classifier = tr.fit_classifier(name, rows, PASSENGERS, SEED)
+    rows.unpersist()
     bundle = tr.make_bundle(name, classifier, data, PASSENGERS)
     scored = bundle.score_scaled(data.test).select("PassengerId", "Survived", "prediction", "probability")
     return scored, classifier
@@ -82,8 +83,9 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and coefficients of L2 logistic regression (C = 1) on the training rows."""
     m, h = _tables(spark, data_dir)
     data = tr.model_input(m, h, PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS, data.rows["train"])
-    fitted = tr.fit_classifier("logistic_regression", folded, PASSENGERS, SEED).stages[-1]
+    weighted = tr.weighted_rows(data, PASSENGERS, SEED, k=None)
+    fitted = tr.fit_classifier("logistic_regression", weighted, PASSENGERS, SEED).stages[-1]
+    weighted.unpersist()
     rows = [("intercept", 0, float(fitted.intercept))] + [
         (f, i + 1, float(c)) for i, (f, c) in enumerate(zip(PASSENGERS.features, fitted.coefficients.toArray()))
     ]
@@ -94,7 +96,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold accuracy of every candidate on five stratified folds; each is then refit on all rows."""
     m, h = _tables(spark, data_dir)
     data = tr.model_input(m, h, PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS, SEED, CV_FOLDS, data.rows["train"])
+    folded = tr.weighted_rows(data, PASSENGERS, SEED, CV_FOLDS)
     scores, _refits = tr.cross_validate(folded, PASSENGERS, CANDIDATES, SEED, CV_FOLDS, refit=True)
     folded.unpersist()
     return spark.createDataFrame(scores, "model string, position int, fold int, accuracy double")
@@ -113,7 +115,7 @@ def train_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spe
     spark = train_raw.sparkSession
     data = tr.model_input(train_raw, test_raw, spec)
     write_csv(cleaning.preprocess(train_raw, spec, data.train_fills), f"{location}/processed_train")
-    folded = tr.weighted_folds(data.train, spec, seed, k, data.rows["train"])
+    folded = tr.weighted_rows(data, spec, seed, k)
     # Quick candidates are refitted on all rows while the folds run, so the
     # winner's refit is usually ready when cross-validation ends; boosting,
     # the slow one, is refitted only if it wins.

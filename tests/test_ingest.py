@@ -5,6 +5,9 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from keelson.sources import csv_lines
 from keelson.sources.sinks import read_csv, write_csv
 
@@ -122,3 +125,27 @@ def test_ingest_writes_one_partitioned_dataset(spark, scratch):
         "status=accepted", "status=rejected"]
     assert accepted.columns[:3] == ["file_name", "line_no", "PassengerId"]
     assert set(r.reason for r in rejected.collect()) == {"bad_label", "bad_type", "field_count"}
+
+
+def test_ingest_jobs_share_one_parse_and_follow_changed_lines(spark, scratch):
+    from keelson.plans import ingest
+
+    path = f"{scratch}/manifest_lines.parquet"
+    _lines(spark).write.parquet(path)
+    accepted, rejected = ingest.ingest_manifest_csv(spark, scratch), ingest.ingest_rejects(spark, scratch)
+    place = ingest.ingest_location(spark, scratch)
+    ingest.ingest_reject_summary(spark, scratch).collect()
+    n = accepted.count()  # readable after the other jobs have run
+    assert rejected.count() and ingest.ingest_location(spark, scratch) == place
+    more = spark.read.parquet(path).where("line_no = 2").withColumn("line_no", F.lit(900).cast("long")).collect()
+    spark.createDataFrame(more, spark.read.parquet(path).schema).write.mode("append").parquet(path)
+    assert ingest.ingest_location(spark, scratch) != place
+    assert ingest.ingest_manifest_csv(spark, scratch).count() > n and accepted.count() == n
+
+
+def test_unknown_sex_fails_even_when_unused(spark, sf001):
+    from keelson.operators.cleaning import preprocess
+
+    rows = spark.read.parquet(f"{sf001}/manifest.parquet").withColumn("Sex", F.lit("MALE"))
+    with pytest.raises(Exception, match="unexpected Sex value"):
+        preprocess(rows).groupBy("Title").count().collect()

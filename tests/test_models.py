@@ -89,7 +89,7 @@ def test_importances(spark, trained):
 def test_logistic_regression_matches_newton_solve(spark):
     train = _passengers(spark, 400, 3)
     data = tr.model_input(train, _passengers(spark, 50, 4), PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS)
+    folded = tr.weighted_rows(data, PASSENGERS)
     fitted = tr.fit_classifier("logistic_regression", folded, PASSENGERS).stages[-1]
     rows = data.train.select("Survived", *PASSENGERS.features).collect()
     X = np.array([[float(v) for v in r[1:]] for r in rows])
@@ -108,13 +108,18 @@ def test_logistic_regression_matches_newton_solve(spark):
     assert np.allclose(got, w, rtol=1e-4, atol=1e-6)
 
 
-def test_refit_is_reproducible(spark):
-    train = _passengers(spark, 300, 5)
-    data = tr.model_input(train, _passengers(spark, 60, 6), PASSENGERS)
-    folded = tr.weighted_folds(data.train, PASSENGERS)
-    a = tr.fit_classifier("random_forest", folded, PASSENGERS).stages[-1]
-    b = tr.fit_classifier("random_forest", tr.weighted_folds(data.train.repartition(3), PASSENGERS), PASSENGERS).stages[-1]
-    assert a.featureImportances.toArray().tolist() == b.featureImportances.toArray().tolist()
+def test_folds_and_forest_ignore_row_layout(spark):
+    train, test = _passengers(spark, 300, 5), _passengers(spark, 60, 6)
+    seen = []
+    for layout in (train, train.repartition(7), train.orderBy("Fare").repartition(3)):
+        data = tr.model_input(layout, test, PASSENGERS)
+        folded = tr.weighted_rows(data, PASSENGERS, n_partitions=3)
+        forest = tr.fit_classifier("random_forest", folded, PASSENGERS).stages[-1]
+        rows = sorted((tuple(r.features), r.fold, r._copies) for r in folded.collect())
+        seen.append((rows, [r.probability for r in forest.transform(folded).orderBy("features").collect()]
+                     and forest.featureImportances.toArray().tolist()))
+        folded.unpersist()
+    assert seen[0] == seen[1] == seen[2]
 
 
 def test_prepare_uses_saved_fill_values(spark, trained):

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -58,6 +59,29 @@ def test_incomplete_model_counts_as_absent(spark, scratch):
                           PipelineModel(stages=[assembler, lr]))
     model.save(spark, f"{scratch}/m")
     assert load_model(spark, f"{scratch}/m").candidate == "logistic_regression"
-    shutil.rmtree(f"{scratch}/m/params")
+    shutil.rmtree(f"{scratch}/m/published")
     assert load_model(spark, f"{scratch}/m") is None
     assert load_model(spark, f"{scratch}/absent") is None
+
+
+def test_interrupted_save_leaves_the_earlier_model(spark, scratch, monkeypatch):
+    from keelson.models import bundle
+
+    feats = ["a", "b"]
+    train = spark.createDataFrame([(float(i), float(i % 3), i % 2) for i in range(40)], "a double, b double, Survived int")
+    assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    lr = LogisticRegression(labelCol="Survived").fit(assembler.transform(train))
+    scaler = ScalerParams(("a", "b"), (0.0, 0.0), (1.0, 1.0))
+    old, new = (SurvivalModel(n, FillValues({}, {}), scaler, PipelineModel(stages=[assembler, lr])) for n in ("old", "new"))
+    old.save(spark, f"{scratch}/m")
+
+    def stop(*_):
+        raise RuntimeError("stopped after the classifier was written")
+
+    with monkeypatch.context() as m:
+        m.setattr(bundle, "publish", stop)
+        with pytest.raises(RuntimeError):
+            new.save(spark, f"{scratch}/m")
+    assert load_model(spark, f"{scratch}/m").candidate == "old"
+    new.save(spark, f"{scratch}/m")
+    assert load_model(spark, f"{scratch}/m").candidate == "new"
