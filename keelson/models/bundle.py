@@ -9,13 +9,14 @@ save that stops halfway leaves the earlier model, whole, in force.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions import q
 from keelson.operators.cleaning import FillValues, apply_fill_values, drop_columns, encode_categoricals
 from keelson.operators.features import engineer_features, recompute_fare_per_person
 from keelson.operators.scaling import ScalerParams, apply_scaler
@@ -55,6 +56,14 @@ class SurvivalModel:
     def score_features(self, features: DataFrame) -> DataFrame:
         return self.score_scaled(self.scale(features))
 
+    def score_all(self, features: DataFrame) -> DataFrame:
+        """Like ``score_features``, but a row that lacks a feature stays, with null results."""
+        names = list(self.scaler.features)
+        complete = F.forall(F.array(*[F.col(q(c)).isNotNull() for c in names]), lambda ok: ok)
+        scored = self.score_features(features.withColumn("_complete", complete).fillna(0, subset=names))
+        return scored.withColumns({c: F.when(F.col("_complete"), F.col(c)) for c in ("probability", "prediction")}) \
+            .drop("_complete")
+
     # --- storage --------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a new folder, then publish it with its parameters."""
@@ -69,12 +78,13 @@ def load_model(spark: SparkSession, path: str, spec: TableSpec = PASSENGERS) ->
     d = latest(spark, path)
     if d is None:
         return None
+    scaler = ScalerParams.from_dict(d["scaler"])
     return SurvivalModel(
         candidate=d["candidate"],
         fills=FillValues.from_dict(d["fills"]),
-        scaler=ScalerParams.from_dict(d["scaler"]),
+        scaler=scaler,
         classifier=PipelineModel.load(f"{path}/{d['version']}"),
-        spec=spec,
+        spec=replace(spec, features=scaler.features),
         version=d["version"],
     )
 

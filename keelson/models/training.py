@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -68,12 +68,22 @@ class ModelInput:
     rows: dict = field(default_factory=dict)
 
 
+def available_features(raw: DataFrame, spec: TableSpec = PASSENGERS) -> TableSpec:
+    """The specification with those of its features that the raw table has or gives."""
+    found = engineer_features(raw).columns
+    return replace(spec, features=tuple(f for f in spec.features if f in found))
+
+
+def own_fill_values(raw: DataFrame, spec: TableSpec = PASSENGERS) -> FillValues:
+    return fill_values(drop_columns(engineer_features(raw), spec.drop_columns), spec)
+
+
 def prepare_table(raw: DataFrame, spec: TableSpec = PASSENGERS, fills: FillValues | None = None,
                   keep: tuple = ()) -> PreparedTable:
     """Preprocess with the table's own (or given) fill values, recompute
     FarePerPerson from the filled fare and leave out rows with a NULL feature."""
     if fills is None:
-        fills = fill_values(drop_columns(engineer_features(raw), spec.drop_columns), spec)
+        fills = own_fill_values(raw, spec)
     cleaned = recompute_fare_per_person(preprocess(raw, spec, fills))
     cols = [c for c in (*keep, spec.id_col, spec.label) if c in cleaned.columns]
     cols = list(dict.fromkeys(cols))
@@ -86,10 +96,13 @@ def prepare_table(raw: DataFrame, spec: TableSpec = PASSENGERS, fills: FillValue
 
 
 def model_input(train_raw: DataFrame, test_raw: DataFrame, spec: TableSpec = PASSENGERS,
-                keep: tuple = ()) -> ModelInput:
-    """Standardised train and test features (scaler fitted on train only)."""
-    train = prepare_table(train_raw, spec, keep=keep)
-    test = prepare_table(test_raw, spec, keep=keep)
+                keep: tuple = (), fills: FillValues | None = None) -> ModelInput:
+    """Standardised train and test features (scaler fitted on train only).
+
+    Each table is imputed with its own fill values unless ``fills`` gives common ones.
+    """
+    train = prepare_table(train_raw, spec, fills, keep)
+    test = prepare_table(test_raw, spec, fills, keep)
     scaler = fit_scaler(train.features, spec.features)
     return ModelInput(
         train=apply_scaler(train.features, scaler),

@@ -44,7 +44,7 @@ def engineer_features(df: DataFrame) -> DataFrame:
 
 
 def recompute_fare_per_person(df: DataFrame) -> DataFrame:
-    """FarePerPerson from the (filled) Fare and FamilySize already in the frame."""
+    """FarePerPerson from the (filled) Fare, 0 without that column, and FamilySize already in the frame."""
     return df.withColumn(
-        "FarePerPerson", fare_per_person(F.col("Fare"), F.col("FamilySize"))
+        "FarePerPerson", fare_per_person(col_or(df.columns, "Fare", 0.0), F.col("FamilySize"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def store_split(df: DataFrame, location: str, label: str = "Survived", seed: int
     return spark.read.parquet(data_path)
 
 
+def write_split(df: DataFrame, location: str, label: str = "Survived", seed: int = SEED,
+                test_share: float = TEST_SHARE) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows of a new split, stored in a folder of its own below ``location``."""
+    path = f"{location}/{uuid.uuid4().hex}"
+    sampling.stratified_split(df, label, seed, test_share).write.partitionBy("split").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return tuple(stored.where(F.col("split") == s).drop("split") for s in ("train", "test"))
+
+
 def materialize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest's stored 80/20 split (one dataset partitioned by split), written on first use and reused after."""
     m = read_table(spark, data_dir, "manifest")

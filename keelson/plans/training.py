@@ -9,16 +9,18 @@ expose its steps one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from keelson.models import training as tr
 from keelson.models.bundle import SurvivalModel, feature_importances, load_model
 from keelson.operators import cleaning, metrics
 from keelson.operators.scaling import fit_scaler, scaler_frame
 from keelson.plans.cleaning import cleaned_sql
 from keelson.plans.evaluation import RECORD_SCHEMA
+from keelson.plans.splits import write_split
 from keelson.presets import CANDIDATES, CV_FOLDS, PASSENGERS, SEED, TableSpec
 from keelson.sources.sinks import read_csv, read_json, write_csv, write_json
 from keelson.sources.tables import read_table, work_path
@@ -109,11 +111,20 @@ def train_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spe
                    parallelism: int = tr.DEFAULT_PARALLELISM) -> DataFrame:
     """Train, select, save and evaluate; returns the winner's evaluation record.
 
+    Features are those of the specification that the training table has.  Where the
+    test table has no label, a stratified split of the training table, prepared with
+    the whole table's fill values, gives the rows to train on and to evaluate.
+
     Writes below ``location``: processed_train (CSV), model, metrics (JSON),
     cv_scores, importances and left_out (rows without a complete feature set).
     """
     spark = train_raw.sparkSession
-    data = tr.model_input(train_raw, test_raw, spec)
+    spec = tr.available_features(train_raw, spec)
+    fills = None
+    if spec.label not in test_raw.columns:
+        fills = tr.own_fill_values(train_raw, spec)
+        train_raw, test_raw = write_split(train_raw, f"{location}/splits", spec.label, seed)
+    data = tr.model_input(train_raw, test_raw, spec, fills=fills)
     write_csv(cleaning.preprocess(train_raw, spec, data.train_fills), f"{location}/processed_train")
     folded = tr.weighted_rows(data, spec, seed, k)
     # Quick candidates are refitted on all rows while the folds run, so the
@@ -142,6 +153,53 @@ def train_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spe
     return read_json(spark, f"{location}/metrics", RECORD_SCHEMA)
 
 
+def train_on_available(train_raw: DataFrame, test_raw: DataFrame, location: str, spec: TableSpec = PASSENGERS,
+                       **options) -> DataFrame:
+    """Train as :func:`train_survival` does; its record also names the features that the tables had."""
+    record = train_survival(train_raw, test_raw, location, spec, **options)
+    used = F.array(*[F.lit(f) for f in tr.available_features(train_raw, spec).features])
+    return record.select("model", used.alias("features"), *[c for c in record.columns if c != "model"])
+
+
+def predict_unlabelled(train_raw: DataFrame, unlabelled: DataFrame, location: str, spec: TableSpec = PASSENGERS,
+                       **options) -> DataFrame:
+    """Train, evaluate on a split of the training table, and score every row of a table without labels.
+
+    Each row is filled with the training table's values, so its result depends on no
+    other row of its table; it is null where a feature is still missing.
+    """
+    train_survival(train_raw, unlabelled, location, spec, **options)
+    model = load_model(train_raw.sparkSession, f"{location}/model", spec)
+    return model.score_all(model.prepare(unlabelled)).select(spec.id_col, "prediction", "probability")
+
+
+def refresh_model(saved: str, train_raw: DataFrame, holdout: DataFrame, location: str, spec: TableSpec = PASSENGERS,
+                  **options) -> DataFrame:
+    """Train a challenger; put it in the place of the model at ``saved`` if it is more accurate.
+
+    Both score the same prepared holdout rows.  One row per role with its metrics and
+    whether that model is in place afterwards; on a tie the current one stays.
+    """
+    spark = train_raw.sparkSession
+    train_survival(train_raw, holdout, location, spec, **options)
+    models = {"current": load_model(spark, saved, spec), "challenger": load_model(spark, f"{location}/model", spec)}
+    rows = tr.prepare_table(holdout, spec).features
+    scored = reduce(DataFrame.unionByName, [
+        m.score_features(rows).select(F.lit(role).alias("role"), F.lit(m.candidate).alias("model"), spec.label,
+                                      "prediction", "probability") for role, m in models.items()])
+    rates = metrics.with_rates(metrics.confusion(scored, ["role", "model"], spec.label))
+    auc = metrics.roc_auc(scored, ["role"], spec.label, "probability").select("role", "roc_auc")
+    names = ["role", "model", "n", "accuracy", "precision", "recall", "f1_score", "roc_auc"]
+    found = {r["role"]: r for r in rates.join(auc, "role").select(*names).collect()}
+    better = found["challenger"]["accuracy"] > found["current"]["accuracy"]
+    if better:
+        models["challenger"].save(spark, saved)
+    return spark.createDataFrame(
+        [(*found[role], (role == "challenger") == better) for role in models],
+        "role string, model string, n long, accuracy double, precision double, recall double, f1_score double, "
+        "roc_auc double, saved boolean")
+
+
 def train_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the manifest, evaluate on the holdout; one evaluation record."""
     m, h = _tables(spark, data_dir)
@@ -234,7 +292,8 @@ WHERE SibSp IS NOT NULL AND Parch IS NOT NULL
 """
 
 
-SCALER_PARAMETERS_SQL = "WITH t AS (" + _prepared_sql("manifest") + ") " + " UNION ALL ".join(
+PREPARED_MANIFEST_SQL = _prepared_sql("manifest")
+SCALER_PARAMETERS_SQL = "WITH t AS (" + PREPARED_MANIFEST_SQL + ") " + " UNION ALL ".join(
     f"SELECT '{f}' AS feature, {i + 1} AS position, avg(CAST({f} AS DOUBLE)) AS mean, "
     f"stddev_pop(CAST({f} AS DOUBLE)) AS std, "
     f"CASE WHEN stddev_pop(CAST({f} AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST({f} AS DOUBLE)) END AS scale FROM t"

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from keelson.models import training as tr
 from keelson.models.bundle import feature_importances, load_model
-from keelson.plans.training import top_importance_rows, train_survival
+from keelson.plans.training import (
+    predict_unlabelled, refresh_model, top_importance_rows, train_on_available, train_survival,
+)
 from keelson.presets import PASSENGERS
 
 
@@ -138,3 +140,45 @@ def test_training_rerun_gives_the_same_record(spark, trained):
     loc, train, test, record = trained
     again = train_survival(train, test, tempfile.mkdtemp(prefix="keelson-train-", dir="/tmp")).collect()
     assert [r.asDict(recursive=True) for r in again] == [r.asDict(recursive=True) for r in record]
+
+
+QUICK = {"random_forest": {"numTrees": 10}, "gradient_boosting": {"maxIter": 5}}
+
+
+def test_training_without_a_feature_column(spark, scratch):
+    train, test = _passengers(spark, 500, 7).drop("Name", "Fare"), _passengers(spark, 200, 8).drop("Name", "Fare")
+    record = train_on_available(train, test, scratch, settings=QUICK).collect()
+    used = [f for f in PASSENGERS.features if f not in ("Title", "Fare")]
+    assert len(record) == 1 and record[0].features == used
+    model = load_model(spark, f"{scratch}/model")
+    assert model.spec.features == tuple(used)
+    # A raw table with other columns, in another order, is scored by feature name.
+    rows = test.where("SibSp IS NOT NULL AND Parch IS NOT NULL").dropDuplicates(["PassengerId"])
+    turned = rows.select(F.lit("x").alias("extra"), *reversed(rows.columns))
+    scores = [{r.PassengerId: r.probability for r in model.score_all(model.prepare(t)).collect()} for t in (rows, turned)]
+    assert scores[0] == scores[1] and len(scores[0]) == rows.count()
+
+
+def test_unlabelled_rows_are_all_scored(spark, scratch):
+    train, test = _passengers(spark, 500, 9), _passengers(spark, 200, 10)
+    got = predict_unlabelled(train, test.drop("Survived"), scratch, settings=QUICK).collect()
+    assert sorted(r.PassengerId for r in got) == sorted(r.PassengerId for r in test.collect())
+    gaps = {r.PassengerId for r in test.where("SibSp IS NULL OR Parch IS NULL").collect()}
+    assert gaps and {r.PassengerId for r in got if r.probability is None} == gaps
+    assert all(r.prediction == (None if r.probability is None else int(r.probability > 0.5)) for r in got)
+    label = {r.PassengerId: r.Survived for r in test.collect()}
+    scored = [r for r in got if r.prediction is not None]
+    assert sum(r.prediction == label[r.PassengerId] for r in scored) / len(scored) > 0.55
+    left = {r.split: r.rows for r in spark.read.parquet(f"{scratch}/left_out").collect()}
+    assert sum(left.values()) == train.where("SibSp IS NULL OR Parch IS NULL").count()
+
+
+def test_refresh_keeps_the_better_model(spark, scratch):
+    train, test = _passengers(spark, 500, 11), _passengers(spark, 300, 12)
+    # The saved model learned from made-up, turned labels, so the challenger must win, and then stay.
+    train_survival(train.withColumn("Survived", 1 - F.col("Survived")), test, f"{scratch}/first", settings=QUICK)
+    for winner in ("challenger", "current"):
+        rows = {r.role: r for r in refresh_model(f"{scratch}/first/model", train, test, f"{scratch}/next", settings=QUICK).collect()}
+        assert set(rows) == {"current", "challenger"} and rows["current"].n == rows["challenger"].n
+        assert [role for role, r in rows.items() if r.saved] == [winner]
+        assert load_model(spark, f"{scratch}/first/model").candidate == rows[winner].model
