@@ -41,6 +41,6 @@ def make_learner(name: str, n_rows: float, label: str = "Survived", weight: str
         return LogisticRegression(
             maxIter=(settings or {}).get("maxIter", 1000), regParam=1.0 / (c * n_rows),
             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            tol=(settings or {}).get("tol", 1e-10), family="binomial", **common,
+            tol=(settings or {}).get("tol", 1e-8), family="binomial", **common,
         )
     raise ValueError(f"unknown candidate {name}")

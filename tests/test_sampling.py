@@ -74,3 +74,13 @@ def test_manifest_split_counts(spark, sf01):
                   .select("Survived", "split").collect())
     for c, q in quotas.items():
         assert got[(c, "train")] == q and got[(c, "test")] == counts[c] - q
+
+
+def test_cutoff_among_copies(spark):
+    # Two classes that are each one repeated row, so both cutoffs fall among copies.
+    rows = [(1, 0, None)] * 50 + [(2, 1, 0.5)] * 25_003
+    out = sampling.stratified_split(spark.createDataFrame(rows, "id bigint, y int, x double"), "y", 42, 0.2)
+    quotas = sampling.split_quotas({0: 50, 1: 25_003}, 0.2)
+    got = Counter((r.y, r.split) for r in out.collect())
+    assert got == {(0, "train"): quotas[0], (0, "test"): 50 - quotas[0],
+                   (1, "train"): quotas[1], (1, "test"): 25_003 - quotas[1]}
