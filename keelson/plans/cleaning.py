@@ -90,7 +90,8 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_column_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer and floating columns of the cleaned manifest, with positions."""
-    schema = preprocess_manifest(spark, data_dir).schema
+    # Fill values change no type, so none are computed and no row is read.
+    schema = cleaning.preprocess(read_table(spark, data_dir, "manifest"), PASSENGERS, cleaning.FillValues({}, {})).schema
     return spark.createDataFrame(numeric_columns(schema), "position int, column_name string")
 
 

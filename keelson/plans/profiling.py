@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ def _manifest(spark, data_dir):
     return read_table(spark, data_dir, "manifest")
 
 
-def _cleaned(spark, data_dir):
-    return cleaning.preprocess(_manifest(spark, data_dir), PASSENGERS)
+# For results that use none of the columns with fill values, so that none are computed.
+NOTHING_FILLED = replace(PASSENGERS, median_fill=(), mode_fill=())
+
+
+def _cleaned(spark, data_dir, spec=PASSENGERS):
+    return cleaning.preprocess(_manifest(spark, data_dir), spec)
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers, survivors and survival rate per encoded title of the cleaned table."""
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = _cleaned(spark, data_dir, NOTHING_FILLED)
     names = F.try_element_at(
         F.create_map(*[x for k, v in TITLE_CODES.items() for x in (F.lit(v), F.lit(k))]), F.col("Title"))
     return cleaned.groupBy("Title").agg(
@@ -88,13 +94,13 @@ def survival_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate by sex, class, family size and title of the cleaned table, each grouping on its own."""
-    return profile.rate_by_groups(_cleaned(spark, data_dir), list(RATE_KEYS), "Survived")
+    return profile.rate_by_groups(_cleaned(spark, data_dir, NOTHING_FILLED), list(RATE_KEYS), "Survived")
 
 
 def survival_rate_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers, survivors and survival rate per encoded port of the cleaned table
     (code 0 also holds ports the encoding does not know)."""
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = _cleaned(spark, data_dir, replace(PASSENGERS, median_fill=()))
     return cleaned.groupBy("Embarked").agg(
         F.count(F.lit(1)).alias("passengers"), F.sum("Survived").cast("long").alias("survivors"),
     ).withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
