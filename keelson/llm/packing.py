@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.common import stored
+from keelson.operators.ranking import BROADCAST_ROWS
 
 CAPACITY = 2048
 END_TOKEN = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Pieces of one length are ranked in this many groups, so that a common length has no single task.
-RANK_GROUPS = 128
+# Pieces of one length are ranked in groups of about this many, so that a common length has no single task.
+GROUP_PIECES = 1 << 14
 
 # How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,13 +139,15 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -
     tell its rows apart (rows equal in them are interchangeable).  Columns that the
     packing doesn't need are carried along, so drop large ones that aren't wanted.
     """
-    group = F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS)).cast("int")
-    rows = stored(pieces.withColumn("_group", group), "pieces")
+    rows = stored(pieces, "pieces")
+    counts = {r["length"]: r["n"] for r in rows.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    groups = F.split(F.lit(",".join(str(1 + counts.get(k, 0) // GROUP_PIECES) for k in range(1, capacity + 1))), ",")
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64(*order), F.element_at(groups, F.col("length").cast("int")).cast("long")))
     sizes = rows.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_group"))
-    # At most capacity * RANK_GROUPS rows, whatever the input.
-    offsets = F.broadcast(sizes.select("length", "_group", (before - F.col("_n")).alias("_before")))
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    offsets = sizes.select("length", "_group", (before - F.col("_n")).alias("_before"))
+    if sum(counts.values()) <= BROADCAST_ROWS * GROUP_PIECES:  # a row per group, and one more per length
+        offsets = F.broadcast(offsets)
     steps = np.array(plan(counts, capacity), np.int64).reshape(-1, 4)
     # One ascending key for (length, rank): lengths stand 2**48 apart.
     keys = (steps[:, 0] << 48) + steps[:, 1]

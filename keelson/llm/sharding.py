@@ -62,7 +62,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int, slack: float = 0.0, sp
     slack the row counts differ by one at most.  More slack moves fewer rows when
     the number of shards changes.  ``spread`` names columns that place rows without
     a key and order rows that share one; rows equal in all of them are interchangeable.
+    Columns of the rows that are already named shard or slot are replaced.
     """
+    rows = rows.drop("shard", "slot")
     spread = spread or []
     place = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(F.lit("no key"), *spread))
     cells = rows.withColumns({"_place": place, "_cell": F.shiftrightunsigned(place, 64 - CELL_BITS).cast("int")})

@@ -8,6 +8,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from keelson.llm import packing
 from keelson.llm.packing import pack_documents, plan
 
 
@@ -71,3 +72,15 @@ def test_packed_tokens_round_trip(spark):
         own.sort()
         assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 64
     assert pack_documents(docs.where("false")).count() == 0
+
+
+def test_common_length_is_ranked_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 9)
+    pieces = spark.range(300).selectExpr("id AS doc_id", "CAST(IF(id % 3 = 0, id % 40 + 1, 25) AS long) AS length")
+    places: dict[int, list] = {}
+    for r in packing.pack_pieces(pieces, ["doc_id"], 64).collect():
+        places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    assert sum(map(len, places.values())) == 300
+    for own in places.values():
+        own.sort()
+        assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 64

@@ -45,3 +45,10 @@ def test_slack_limits_movement(spark):
     moved = sum(before[i] != after[i] for i in before)
     assert moved < 0.2 * len(before)
     assert assign_shards(docs.where("false"), "doc_id", 5).count() == 0
+
+
+def test_columns_of_an_earlier_sharding_are_replaced(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "'old' AS shard", "id AS slot")
+    got = assign_shards(docs, "doc_id", 4)
+    assert got.columns == ["doc_id", "shard", "slot"]
+    assert sorted(r["slot"] for r in got.collect() if r["shard"] == 2) == list(range(15))
