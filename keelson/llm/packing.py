@@ -31,7 +31,9 @@ from keelson.operators.ranking import BROADCAST_ROWS
 CAPACITY = 2048
 END_TOKEN = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Pieces of one length are ranked in groups of about this many, so that a common length has no single task.
+# Pieces of one length are ranked in groups, so that a common length has no single task: in
+# LEAST_GROUPS of them, and in one more for every GROUP_PIECES pieces.
+LEAST_GROUPS = 64
 GROUP_PIECES = 1 << 14
 
 # How the byte-level vocabulary splits text before merging.
@@ -141,12 +143,12 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -
     """
     rows = stored(pieces, "pieces")
     counts = {r["length"]: r["n"] for r in rows.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    groups = F.split(F.lit(",".join(str(1 + counts.get(k, 0) // GROUP_PIECES) for k in range(1, capacity + 1))), ",")
+    groups = F.split(F.lit(",".join(str(LEAST_GROUPS + counts.get(k, 0) // GROUP_PIECES) for k in range(1, capacity + 1))), ",")
     rows = rows.withColumn("_group", F.pmod(F.xxhash64(*order), F.element_at(groups, F.col("length").cast("int")).cast("long")))
     sizes = rows.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_group"))
     offsets = sizes.select("length", "_group", (before - F.col("_n")).alias("_before"))
-    if sum(counts.values()) <= BROADCAST_ROWS * GROUP_PIECES:  # a row per group, and one more per length
+    if sum(counts.values()) <= BROADCAST_ROWS * GROUP_PIECES:  # at most a row per group
         offsets = F.broadcast(offsets)
     steps = np.array(plan(counts, capacity), np.int64).reshape(-1, 4)
     # One ascending key for (length, rank): lengths stand 2**48 apart.
