@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +31,7 @@ from keelson.operators.ranking import BROADCAST_ROWS
 
 CAPACITY = 2048
 END_TOKEN = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
+RANKS, VOCABULARY = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # Pieces of one length are ranked in groups, so that a common length has no single task: in
 # LEAST_GROUPS of them, and in one more for every GROUP_PIECES pieces.
 LEAST_GROUPS = 64
@@ -41,13 +42,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @lru_cache(2)
-def tokenizer(path: str):
-    """The byte-level vocabulary whose ranks lie at ``path``; control strings are ordinary text."""
+def tokenizer(folder: str) -> Callable[[str], np.ndarray]:
+    """Gives a text's token ids in the byte-level vocabulary in ``folder``; its added tokens are single ids."""
     import tiktoken
 
-    with open(path, "rb") as f:
+    with open(os.path.join(folder, RANKS), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as f:
+        added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+    fast = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: fast.encode_to_numpy(text, allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
@@ -62,13 +66,13 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(os.path.join(folder, VOCABULARY)).encode_to_numpy
+        encode = tokenizer(folder)
         names = ["id", "piece", "start", "length", "ids"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
             rows = []
             for i, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encode(text or "", disallowed_special=()), END_TOKEN).astype("<u4")
+                ids = np.append(encode(text or ""), END_TOKEN).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(i, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, kinds)], names)

@@ -53,12 +53,12 @@ def test_plan_is_close_to_the_lower_bound():
 
 def test_packed_tokens_round_trip(spark):
     # Made-up texts, among them a control string and characters of several scripts.
-    texts = [None, "", " ", "<|endoftext|> it's 42\r\n\t x", "été 漢字 🙂", "long text " * 1500, "tie", "tie"]
+    texts = [None, "", " ", "<|endoftext|> it's 42\r\n\t x", "a  <|endoftext|><|endoftext|> b <|endoftext",
+             "été 漢字 🙂", "long text " * 1500, "tie", "tie"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1)],
                                  "doc_id long, text string, length int").repartition(3)
     rows = pack_documents(docs, capacity=64).collect()
     tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens.encode_special_tokens = True
     for i, text in [*enumerate(texts), (None, "no id")]:
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in own]).tolist()
