@@ -16,6 +16,7 @@ import base64
 import bisect
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -39,6 +40,17 @@ GROUP_PIECES = 1 << 14
 
 # How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The fast encoder fails on runs of white space near a million characters; texts with a run this long go without it.
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
+
+
+@lru_cache(2)
+def exact_tokenizer(path: str):
+    """The vocabulary's own, slower tokenizer, which takes runs of any length."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 @lru_cache(2)
@@ -51,7 +63,14 @@ def tokenizer(folder: str) -> Callable[[str], np.ndarray]:
     with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as f:
         added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
     fast = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: fast.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= LONG_RUN and LONG_SPACE.search(text):
+            exact = exact_tokenizer(os.path.join(folder, VOCABULARY))
+            return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from keelson.llm import packing
-from keelson.llm.packing import pack_documents, plan
+from keelson.llm.packing import pack_documents, plan, token_pieces
 
 
 def sequences(counts, capacity):
@@ -74,6 +74,16 @@ def test_packed_tokens_round_trip(spark):
     assert pack_documents(docs.where("false")).count() == 0
 
 
+def test_long_runs_of_white_space(spark):
+    # Made-up texts with runs of over a million characters.
+    texts = ["a" + " " * 1_100_000 + "b <|endoftext|>", "\n" * 1_100_000, "short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = token_pieces(docs, capacity=1 << 21).collect()
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in rows} \
+        == {i: tokens.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
+
+
 def test_common_length_is_ranked_in_groups(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 9)
     pieces = spark.range(300).selectExpr("id AS doc_id", "CAST(IF(id % 3 = 0, id % 40 + 1, 25) AS long) AS length")
