@@ -4,8 +4,9 @@ A text becomes a normalised TF-IDF vector of its letter bigrams and trigrams,
 hashed into a fixed number of slots.  Each language is described by several
 centroids, the clusters of a bounded sample of its labelled texts, and a
 document gets the language of the centroid with the largest cosine.  A text
-that is much farther from every centroid than any sampled text is from its
-own language's is marked as rejected.
+that is farther from that centroid than nearly all texts of its language with
+as many different n-grams are, judged by centroids that were learned without
+them, is marked as rejected.
 
 Document frequencies are counted over all labelled texts; only the clustering
 works on a sample.
@@ -27,7 +28,11 @@ from keelson.llm.common import text_key
 SLOTS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 300
-REJECT_SHARE = 0.25
+# A language's limit is this share of this quantile of its held-out cosines: odd or mislabelled
+# samples don't lower it, and most odd texts of the language still pass.
+REJECT_SHARE, REJECT_QUANTILE = 0.7, 0.05
+HELD_OUT_PARTS = 5
+MOST_GRAMS = 1 << 14  # of a text, for the limits
 UNKNOWN = "und"
 CHUNK = 256
 
@@ -56,7 +61,7 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     weights: np.ndarray  # inverse document frequencies
-    least: np.ndarray  # cosine below which a centroid's language is rejected
+    least: np.ndarray  # cosine below which a centroid's language is rejected, by the text's number of used slots
 
     def vectors(self, counts: list[np.ndarray]) -> np.ndarray:
         return tf_idf(counts, self.weights)
@@ -82,6 +87,33 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     return centroids
 
 
+def shortened(counts: np.ndarray, rng: np.random.Generator) -> dict[int, np.ndarray]:
+    """Counts of random parts of a text that use 2, 4, 8, ... slots."""
+    counts = rng.binomial(counts.astype(np.int64), min(1.0, MOST_GRAMS / counts.sum()))
+    grams = rng.permutation(np.repeat(np.arange(SLOTS), counts))
+    ends = np.sort(np.unique(grams, return_index=True)[1]) + 1
+    return {1 << k: np.bincount(grams[:ends[(1 << k) - 1]], minlength=SLOTS) for k in range(1, len(ends).bit_length())}
+
+
+def least_cosines(counts: list[np.ndarray], weights: np.ndarray, k: int) -> np.ndarray:
+    """Limit of a language for each number of used slots, from its sampled texts; NaN if none can be held out."""
+    vectors, rng = tf_idf(counts, weights), np.random.default_rng(0)
+    found: dict[int, list[float]] = {}
+    for part in range(min(HELD_OUT_PARTS, len(counts)) if len(counts) > 1 else 0):
+        held_out = np.arange(len(counts)) % HELD_OUT_PARTS == part
+        centroids = cluster(vectors[~held_out], k)
+        for i in np.flatnonzero(held_out):
+            parts = shortened(counts[i], rng)
+            if parts:
+                for size, cosine in zip(parts, (tf_idf(list(parts.values()), weights) @ centroids.T).max(1)):
+                    found.setdefault(size, []).append(float(cosine))
+    if not found:
+        return np.full(SLOTS + 1, np.nan)
+    sizes = sorted(found)
+    limits = [REJECT_SHARE * np.quantile(found[size], REJECT_QUANTILE) for size in sizes]
+    return np.interp(np.log2(np.maximum(np.arange(SLOTS + 1), 1)), np.log2(sizes), limits)
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per task, in how many texts each slot occurs; slot -1 counts the texts."""
     total = np.zeros(SLOTS + 1, np.int64)
@@ -131,8 +163,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         own = cluster(vectors, centroids)
         rows_of.append(own)
         languages += [lang] * len(own)
-        least += [REJECT_SHARE * float((vectors @ own.T).max(1).min())] * len(own)
-    return LanguageModel(languages, np.concatenate(rows_of).astype(np.float32), weights, np.array(least))
+        least += [least_cosines(counts, weights, centroids)] * len(own)
+    limits = np.array(least, np.float32).reshape(-1, SLOTS + 1)
+    # A language with a single text takes the lowest limit of the others.
+    lowest = np.min(limits, axis=0, initial=1.0, where=~np.isnan(limits)) if not np.isnan(limits).all() else 0.0
+    limits = np.where(np.isnan(limits), lowest, limits).astype(np.float32)
+    return LanguageModel(languages, np.concatenate(rows_of).astype(np.float32), weights, limits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,9 +183,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         langs, scores, rejected = [UNKNOWN] * len(found), [0.0] * len(found), [True] * len(found)
         if have and model.languages:
             cosines = model.vectors([counts[k] for k in have]) @ model.centroids.T
-            for k, best, row in zip(have, cosines.argmax(1).tolist(), cosines):
+            used = [np.count_nonzero(counts[k]) for k in have]
+            for k, best, row, n in zip(have, cosines.argmax(1).tolist(), cosines, used):
                 langs[k], scores[k] = model.languages[best], min(1.0, max(0.0, float(row[best])))
-                rejected[k] = scores[k] < model.least[best]
+                rejected[k] = scores[k] < float(model.least[best, n])
         return langs, scores, rejected
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,28 @@ def test_held_out_accuracy_and_rejection(spark):
     assert kept.columns == frame.columns and kept.count() == len(rows) + 2
 
 
+# The first article of the Declaration of Human Rights in languages that the model doesn't learn.
+UNLEARNED = [
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+    "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+    "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα.",
+]
+
+
+def test_unlearned_languages_are_rejected_and_short_texts_kept(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up mislabelled text: it must not loosen the limit of its language.
+    model = fit_languages(docs.union(spark.createDataFrame([(-1, UNLEARNED[3], "en")], docs.schema)))
+    short = ["the", "and the", "of the", "que la", "der und", "les", "The and that.", "Und die ist", "Que el los"]
+    texts = [t * n for t in UNLEARNED for n in (1, 40)] + short
+    found = identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    assert {r["doc_id"] for r in found.where("rejected").collect()} == set(range(2 * len(UNLEARNED)))
+    assert identify_languages(docs.where("lang IS NOT NULL AND text RLIKE '[a-z]'"), model).where("rejected").count() \
+        <= 0.01 * docs.count()
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
     model = fit_languages(docs)
