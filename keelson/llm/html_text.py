@@ -2,12 +2,14 @@
 
 A tree builder applies HTML's implied tags and leaves out what isn't shown; the
 renderer keeps block spacing, list markers, preformatted text and table columns.
+Pages may be nested to any depth, so its functions are steps on an explicit stack.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -29,8 +31,9 @@ IMPLIED_END = {"li": ({"li"}, LIST | TABLE), "dt": ({"dt", "dd"}, LIST | TABLE),
                **{g: (ROW_GROUPS | {"caption", "tr"}, TABLE) for g in ROW_GROUPS}}
 PARAGRAPH_STOPS = TABLE | frozenset("td th caption button object".split())
 NOT_SHOWN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-# Elements nested deeper than this join their ancestor at this depth.
-MAX_DEPTH = 150
+# Tables, list items and quotes inside this many others start new lines without a further indent or
+# columns: each level copies its lines, so a page of nothing but lists in lists would fill the memory.
+MAX_BOXES = 250
 # A column is padded to its widest line up to this many characters; longer lines run over.
 MAX_PADDING = 60
 
@@ -51,13 +54,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        self.tags: Counter[str] = Counter()  # of the open elements
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)  # "<![...": no markup of HTML
 
     def _end(self, tags, stops) -> None:
+        if not any(self.tags[t] for t in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
+                self.tags.subtract(n.tag for n in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k].tag in stops:
@@ -71,9 +78,10 @@ class TreeBuilder(HTMLParser):
         if tag == "body":
             self._end({"head"}, ())
         node = Node(tag, dict(attrs))
-        self.open[min(len(self.open), MAX_DEPTH) - 1].children.append(node)
+        self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
+            self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # "<div/>" opens a div
@@ -82,7 +90,7 @@ class TreeBuilder(HTMLParser):
         self._end({tag}, () if tag in ("table", "body", "html") else TABLE | {"td", "th"} - {tag})
 
     def handle_data(self, data: str) -> None:
-        self.open[min(len(self.open), MAX_DEPTH) - 1].children.append(data)
+        self.open[-1].children.append(data)
 
 
 class Lines:
@@ -107,14 +115,28 @@ class Lines:
         self.done += lines
 
 
-def block_lines(node: Node) -> list[str]:
+def finish(step: Generator):
+    """Result of a step; a step yields those whose results it needs."""
+    stack, result = [step], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as end:
+            stack.pop()
+            result = end.value
+    return result
+
+
+def block_lines(node: Node, boxes: int = 0) -> Generator:
+    """The lines of an element inside ``boxes`` tables, list items and quotes."""
     out = Lines()
-    render(node, out)
+    yield render(node, out, boxes)
     out.end_line()
     return out.done
 
 
-def render(node: Node, out: Lines) -> None:
+def render(node: Node, out: Lines, boxes: int) -> Generator:
     number = 0
     for child in node.children:
         if isinstance(child, str):
@@ -124,35 +146,41 @@ def render(node: Node, out: Lines) -> None:
         elif child.tag == "br":
             out.end_line()
         elif child.tag not in BLOCKS:
-            render(child, out)
+            yield render(child, out, boxes)
         else:
             spaced = child.tag in SPACED and not (child.tag in LIST and node.tag == "li")
             out.end_line(spaced)
-            if child.tag == "table":
-                out.add(table_lines(child))
-            elif child.tag == "pre":
-                out.add(preformatted(child))
-            elif child.tag == "li":
+            mark = ""
+            if child.tag == "li":
                 number += 1
                 mark = f"{number}. " if node.tag == "ol" else "- "
-                own = block_lines(child)
+            if child.tag == "pre":
+                out.add(preformatted(child))
+            elif boxes >= MAX_BOXES:
+                out.inline.append(mark)
+                yield render(child, out, boxes)
+            elif child.tag == "table":
+                out.add((yield table_lines(child, boxes + 1)))
+            elif child.tag == "li":
+                own = yield block_lines(child, boxes + 1)
                 out.add([(" " * len(mark) if k else mark) + line if line else "" for k, line in enumerate(own)])
             elif child.tag in ("dd", "blockquote"):
-                out.add(["  " + line if line else "" for line in block_lines(child)])
+                own = yield block_lines(child, boxes + 1)
+                out.add(["  " + line if line else "" for line in own])
             else:
-                render(child, out)
+                yield render(child, out, boxes)
             out.end_line(spaced)
 
 
 def preformatted(node: Node) -> list[str]:
-    def parts(n: Node) -> Iterator[str]:
-        for c in n.children:
-            if isinstance(c, str):
-                yield c
-            elif c.shown:
-                yield from ["\n"] if c.tag == "br" else parts(c)
-
-    return [line.rstrip() for line in "".join(parts(node)).strip("\r\n").splitlines()]
+    parts, left = [], node.children[::-1]
+    while left:
+        c = left.pop()
+        if isinstance(c, str):
+            parts.append(c)
+        elif c.shown:
+            left += ["\n"] if c.tag == "br" else c.children[::-1]
+    return [line.rstrip() for line in "".join(parts).strip("\r\n").splitlines()]
 
 
 def _span(cell: Node) -> int:
@@ -160,36 +188,36 @@ def _span(cell: Node) -> int:
     return min(max(int(value), 1), 100) if value.isascii() and value.isdigit() and len(value) < 5 else 1
 
 
-def table_lines(table: Node) -> list[str]:
+def table_lines(table: Node, boxes: int) -> Generator:
     """Rows line by line with columns aligned; captions and stray content come first."""
     before, rows = Lines(), []
 
-    def collect(node: Node) -> None:
+    def collect(node: Node) -> Generator:
         for c in node.children:
             if isinstance(c, str):
                 before.inline.append(c)
             elif not c.shown:
                 continue
             elif c.tag in ROW_GROUPS:
-                collect(c)
+                yield collect(c)
             elif c.tag == "tr":
                 rows.append([x for x in c.children if isinstance(x, Node) and x.shown and x.tag in ("td", "th")])
                 stray = [x for x in c.children if isinstance(x, str) or x.tag not in ("td", "th")]
-                render(_holder(stray), before)
+                yield render(_holder(stray), before, boxes)
             elif c.tag in ("td", "th"):
                 rows.append([c])
             else:
                 before.end_line()
-                render(_holder([c]), before)
+                yield render(_holder([c]), before, boxes)
                 before.end_line()
 
-    collect(table)
+    yield collect(table)
     before.end_line()
     cells, widths = [], {}
     for row in rows:
         at, own = 0, []
         for cell in row:
-            lines = block_lines(cell)
+            lines = yield block_lines(cell, boxes)
             own.append((at, lines))
             if _span(cell) == 1:
                 widths[at] = max([widths.get(at, 0), *(min(len(x), MAX_PADDING) for x in lines)])
@@ -226,7 +254,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(block_lines(builder.root))
+    return "\n".join(finish(block_lines(builder.root)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -36,6 +36,19 @@ def test_deep_wide_and_long_pages():
     assert visible_text("<p>" + "word " * 200_000).count("word") == 200_000
 
 
+@pytest.mark.parametrize("outer", ["<div>", "<font>", "<a href=x>", "<i><section>"])
+def test_layout_and_visibility_below_many_open_elements(outer):
+    page = ("<script>var a</script><style>p{}</style><p hidden>no</p><div style='display:none'>no <b>no</b></div>"
+            "<table><tr><td>a<td>b<tr><td>long<td>c</table><ol><li>x<li>y</ol><pre> k\n  l</pre>")
+    assert visible_text(outer * 3000 + page) == visible_text(page) == "a     b\nlong  c\n\n1. x\n2. y\n\n k\n  l"
+
+
+def test_lists_tables_and_quotes_in_each_other():
+    for level in ("<ul><li>w", "<table><tr><td>w", "<blockquote>w", "<dl><dd>w"):
+        text = visible_text(level * 5000 + "<p hidden>no</p>")
+        assert text.count("w") == 5000 and "no" not in text
+
+
 def test_table_of_pages(spark):
     pages = spark.createDataFrame([(1, "<p>a", "t"), (None, None, "t"), (1, "<p>a", "t")], "page_id long, html string, text string")
     assert sorted(map(str, extract_text(pages).collect())) == sorted(map(str, extract_text(pages.select("page_id", "html")).collect()))
