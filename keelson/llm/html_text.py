@@ -188,9 +188,17 @@ def _span(cell: Node) -> int:
     return min(max(int(value), 1), 100) if value.isascii() and value.isdigit() and len(value) < 5 else 1
 
 
+def _last_row(cell: Node, row: int) -> float:
+    """The last row that a cell of this row takes; a rowspan of 0 goes on to the end of the row group."""
+    value = cell.attrs.get("rowspan") or "1"
+    if not (value.isascii() and value.isdigit() and len(value) < 6):
+        return row
+    return row + int(value) - 1 if int(value) else float("inf")
+
+
 def table_lines(table: Node, boxes: int) -> Generator:
     """Rows line by line with columns aligned; captions and stray content come first."""
-    before, rows = Lines(), []
+    before, rows, groups = Lines(), [], []
 
     def collect(node: Node) -> Generator:
         for c in node.children:
@@ -201,10 +209,12 @@ def table_lines(table: Node, boxes: int) -> Generator:
             elif c.tag in ROW_GROUPS:
                 yield collect(c)
             elif c.tag == "tr":
+                groups.append(node)
                 rows.append([x for x in c.children if isinstance(x, Node) and x.shown and x.tag in ("td", "th")])
                 stray = [x for x in c.children if isinstance(x, str) or x.tag not in ("td", "th")]
                 yield render(_holder(stray), before, boxes)
             elif c.tag in ("td", "th"):
+                groups.append(node)
                 rows.append([c])
             else:
                 before.end_line()
@@ -214,13 +224,20 @@ def table_lines(table: Node, boxes: int) -> Generator:
     yield collect(table)
     before.end_line()
     cells, widths = [], {}
-    for row in rows:
+    taken: dict[int, float] = {}  # last row in which a cell from above takes the column
+    for n, row in enumerate(rows):
+        if n and groups[n] is not groups[n - 1]:
+            taken = {}
         at, own = 0, []
         for cell in row:
+            while taken.get(at, -1) >= n:
+                at += 1
             lines = yield block_lines(cell, boxes)
             own.append((at, lines))
             if _span(cell) == 1:
                 widths[at] = max([widths.get(at, 0), *(min(len(x), MAX_PADDING) for x in lines)])
+            for k in range(at, at + _span(cell)):
+                taken[k] = max(taken.get(k, -1), _last_row(cell, n))
             at += _span(cell)
         cells.append(own)
     for row, own in zip(rows, cells):

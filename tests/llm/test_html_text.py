@@ -13,6 +13,9 @@ PAGES = {
     "<table><tr><th>Name<th>Age<tr><td>Ann<td>7<tr><td>Bartholomew<td>12</table>":
         "Name         Age\nAnn          7\nBartholomew  12",
     "<table><tr><td colspan=2>whole<td>z<tr><td>a<td>b<td>c</table>": "whole  z\na  b   c",
+    "<table><tr><th rowspan=2>Name<th>Age<th>Town<tr><td>7<td>Ulm<tr><td>Ann<td>8<td>Rom</table>":
+        "Name  Age  Town\n      7    Ulm\nAnn   8    Rom",
+    "<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>": "a  b\n   c\nd  e",
     "<p>a</p><p hidden>no</p><p style='color:red; DISPLAY : none'>no</p><p>b &amp; &lt;c&gt;": "a\n\nb & <c>",
     "<pre>  x\n    y  </pre>z": "  x\n    y\n\nz",
     "a<dl><dt>t<dd>d</dl>": "a\n\nt\n  d",
