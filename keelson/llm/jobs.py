@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm import (
     decontamination, exact_dedup, html_text, language_id, packing, sharding, simhash, substring_dedup,
+    toxicity,
 )
 from keelson.sources.tables import read_table
 
@@ -68,3 +69,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = toxicity.score_toxicity(docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
