@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -153,21 +154,15 @@ class Lexicon:
     def weight(self, term: str, edits: int, own: int | None = None) -> float:
         """Evidence for abuse; ``own`` is the label of a text whose own count is taken out."""
         toxic, other = self.counts[term]
-        toxic, other = toxic - (own == 1), other - (own == 0)
+        toxic, other = max(0, toxic - (own == 1)), max(0, other - (own == 0))
         ratio = math.log((toxic + 0.1) / (self.toxic_words + 1)) - math.log((other + 0.1) / (self.other_words + 1))
         return max(0.0, ratio) / (1 + edits)
 
 
-_MATCHERS: dict[tuple, TermMatcher] = {}
-
-
-def matcher(lexicon: Lexicon) -> TermMatcher:
-    """The lexicon's matcher; a worker process keeps the latest one."""
-    key = tuple(lexicon.counts)
-    if key not in _MATCHERS:
-        _MATCHERS.clear()
-        _MATCHERS[key] = TermMatcher(list(key))
-    return _MATCHERS[key]
+@lru_cache(1)
+def matcher(terms: tuple[str, ...]) -> TermMatcher:
+    """The matcher of these terms; a worker process keeps the latest one."""
+    return TermMatcher(list(terms))
 
 
 def is_quoted(tokens: list[str], at: int, window: int = WINDOW_WORDS) -> bool:
@@ -179,11 +174,10 @@ def is_quoted(tokens: list[str], at: int, window: int = WINDOW_WORDS) -> bool:
     return 2 * marks + report > address
 
 
-def text_features(text: str | None, lexicon: Lexicon, own: int | None = None) -> list[float]:
-    """What FEATURES names, for one text."""
+def text_features(text: str | None, lexicon: Lexicon, match, own: int | None = None) -> list[float]:
+    """What FEATURES names, for one text; ``match`` finds the lexicon's terms."""
     text = (text or "").lower()
     words = Counter(WORD.findall(text))
-    match = matcher(lexicon).match
     hits = {w: m for w in words if len(w) <= LONGEST_WORD and (m := match(w))}
     if not hits:
         return [0.0] * len(FEATURES)
@@ -269,12 +263,13 @@ def featured(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", label_co
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        match = matcher(tuple(lexicon.counts)).match
         for batch in batches:
             labels = batch[label_col].to_pylist() if label_col else [None] * batch.num_rows
             plain, own = [], []
             for text, label in zip(batch[text_col].to_pylist(), labels):
-                plain.append(text_features(text, lexicon))
-                own.append(None if label is None else text_features(text, lexicon, label) if any(plain[-1]) else plain[-1])
+                plain.append(text_features(text, lexicon, match))
+                own.append(None if label is None else text_features(text, lexicon, match, label) if any(plain[-1]) else plain[-1])
             kind = pa.list_(pa.float64())
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], pa.array(plain, kind), pa.array(own, kind)],
                                              [*keep, "features", "own_features"])
