@@ -47,8 +47,8 @@ class SurvivalModel:
         """Append probability (of class 1) and prediction (probability > 0.5)."""
         out = self.classifier.transform(scaled)
         p = vector_to_array(F.col("probability"))[1]
-        drop = [c for c in ("features", "rawPrediction", "probability", "prediction") if c in out.columns]
-        return out.withColumn("_p", p).drop(*drop).withColumns({
+        keep = [F.col(q(c)) for c in scaled.columns if c not in ("probability", "prediction")]
+        return out.select(*keep, p.alias("_p")).withColumns({
             "probability": F.col("_p"),
             "prediction": (F.col("_p") > 0.5).cast("int"),
         }).drop("_p")

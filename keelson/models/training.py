@@ -10,10 +10,13 @@ driver):
 3. training rows are collapsed to distinct rows with a copy count and
    dealt into stratified folds (:mod:`keelson.operators.sampling`); the
    count becomes the learners' weight;
-4. every candidate is fitted on four folds and scored on the fifth.  The
+4. boosted trees see each feature in at most BINS steps anyway, so the rows
+   that agree in every step are merged, with their copies added up; the
+   number of such rows hardly grows with the table;
+5. every candidate is fitted on four folds and scored on the fifth.  The
    fits are independent Spark jobs, so a thread pool submits them together,
    as MLlib's own tuning does with ``parallelism``;
-5. the best mean accuracy wins (the earlier candidate on ties) and is refit
+6. the best mean accuracy wins (the earlier candidate on ties) and is refit
    on all training rows.
 """
 
@@ -24,7 +27,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +37,7 @@ from keelson.models.bundle import SurvivalModel
 from keelson.models.learners import FEATURES_COL, make_learner
 from keelson.operators.cleaning import FillValues, drop_columns, fill_values, preprocess
 from keelson.operators.features import engineer_features, recompute_fare_per_person
+from keelson.operators.quantiles import DISTINCT_IN_MEMORY, exact_percentiles
 from keelson.operators.sampling import COPIES, fold_pieces
 from keelson.operators.scaling import ScalerParams, apply_scaler, fit_scaler
 from keelson.presets import CANDIDATES, CV_FOLDS, PASSENGERS, SEED, TableSpec
@@ -44,6 +49,8 @@ ROWS_PER_FIT_PARTITION = 100_000
 # Boosting runs many small jobs one round after another, so it takes longest.
 SLOWEST_FIRST = {"gradient_boosting": 0, "random_forest": 1, "logistic_regression": 2}
 DEFAULT_PARALLELISM = 8
+# Steps in which boosted trees see a feature; the tree learner's own default.
+BINS = 32
 
 
 @dataclass
@@ -154,6 +161,56 @@ def weighted_rows(data: ModelInput, spec: TableSpec = PASSENGERS, seed: int = SE
     return cached
 
 
+def _binned(feature: str) -> str:
+    return f"{feature}_bin"
+
+
+def bin_splits(df: DataFrame, columns, bins: int = BINS) -> list[list[float]]:
+    """Splits of each column into at most ``bins`` steps: one per value where so few occur, else quantiles."""
+    counts = df.agg(*[F.approx_count_distinct(q(c)).alias(c) for c in columns]).first()
+    wide = [c for c in columns if counts[c] > DISTINCT_IN_MEMORY]
+    probs = [i / bins for i in range(1, bins)]
+    values = df.agg(*[F.sort_array(F.collect_set(q(c))).alias(c) if counts[c] <= bins else F.percentile(q(c), probs).alias(c)
+                      for c in columns if c not in wide]).first() if len(wide) < len(columns) else None
+    edges = {c: [(a + b) / 2 for a, b in zip(values[c], values[c][1:])] if counts[c] <= bins else sorted(set(values[c]))
+             for c in columns if c not in wide}
+    if wide:
+        for r in exact_percentiles(df, wide, probs).collect():
+            edges[r["column_name"]] = sorted({r[f"q{i}"] for i in range(bins - 1)})
+    # A constant column has no edge, but a split needs one.
+    return [[-math.inf, *(edges[c] or [0.0]), math.inf] for c in columns]
+
+
+def merged_rows(folded: DataFrame, spec: TableSpec = PASSENGERS) -> tuple[Bucketizer, DataFrame]:
+    """The steps of every feature, and the training rows merged by label, fold and steps (cached)."""
+    x = F.col("_x")
+    columns = folded.select(q(spec.label), "fold", COPIES, vector_to_array(FEATURES_COL).alias("_x")) \
+        .select(q(spec.label), "fold", COPIES, *[x[i].alias(f) for i, f in enumerate(spec.features)]).persist()
+    steps = Bucketizer(splitsArray=bin_splits(columns, spec.features), inputCols=list(spec.features),
+                       outputCols=[_binned(f) for f in spec.features])
+    keys = [q(spec.label), "fold", *[q(_binned(f)) for f in spec.features]]
+    merged = steps.transform(columns).groupBy(*keys).agg(F.sum(COPIES).alias(COPIES)).persist()
+    merged.count()
+    columns.unpersist()
+    return steps, merged
+
+
+def _fit_boosting(merged: DataFrame, spec: TableSpec, seed: int, settings: dict | None):
+    """Boosted trees on merged rows; without subsampling a row with n copies weighs what n rows do."""
+    names = [_binned(f) for f in spec.features]
+    keys = [q(spec.label), *map(q, names)]
+    rows = merged.groupBy(*keys).agg(F.sum(COPIES).alias(COPIES)).persist()
+    placed = rows.repartition(fit_partitions(rows.count()), *keys).sortWithinPartitions(*keys)
+    ready = VectorAssembler(inputCols=names, outputCol=FEATURES_COL).transform(placed).select(q(spec.label), FEATURES_COL, COPIES)
+    if merged.sparkSession.sparkContext.getCheckpointDir():
+        # Every task of the many small jobs carries the lineage of its rows.
+        ready = ready.checkpoint()
+    learner = make_learner("gradient_boosting", 1.0, spec.label, COPIES, seed, (settings or {}).get("gradient_boosting"))
+    fitted = learner.fit(ready)
+    rows.unpersist()
+    return fitted
+
+
 def _fit(name: str, rows: DataFrame, spec: TableSpec, seed: int, settings: dict | None):
     # Only the logistic penalty depends on the (weighted) row count of the fit.
     weight_total = rows.agg(F.sum(COPIES)).first()[0] if name == "logistic_regression" else 1.0
@@ -184,15 +241,24 @@ def cross_validate(folded: DataFrame, spec: TableSpec = PASSENGERS, candidates=C
     # Submit the longest fits first so they do not start last.
     tasks.sort(key=lambda t: (SLOWEST_FIRST.get(t[1], len(SLOWEST_FIRST)), t[2] is None))
 
+    steps, merged = merged_rows(folded, spec) if "gradient_boosting" in candidates else (None, None)
+
     def run(task):
         pos, name, f = task
         if f is None:
-            return ("refit", name, fit_classifier(name, folded, spec, seed, settings))
-        fitted = _fit(name, folded.where(F.col("fold") != f), spec, seed, settings)
-        return ("score", name, (name, pos, f, _weighted_accuracy(fitted, folded.where(F.col("fold") == f), spec.label)))
+            return ("refit", name, fit_classifier(name, folded, spec, seed, settings, (steps, merged)))
+        rest, held_out = F.col("fold") != f, F.col("fold") == f
+        if name == "gradient_boosting":
+            fitted = _fit_boosting(merged.where(rest), spec, seed, settings)
+            rows = VectorAssembler(inputCols=[_binned(c) for c in spec.features], outputCol=FEATURES_COL).transform(merged)
+        else:
+            fitted, rows = _fit(name, folded.where(rest), spec, seed, settings), folded
+        return ("score", name, (name, pos, f, _weighted_accuracy(fitted, rows.where(held_out), spec.label)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, tasks))
+    if merged is not None:
+        merged.unpersist()
     scores = sorted((r[2] for r in results if r[0] == "score"), key=lambda r: (r[1], r[2]))
     if not refit:
         return scores
@@ -210,9 +276,18 @@ def select_best(scores: list[tuple[str, int, int, float]]) -> tuple[str, float]:
 
 
 def fit_classifier(name: str, folded: DataFrame, spec: TableSpec = PASSENGERS, seed: int = SEED,
-                   settings: dict | None = None) -> PipelineModel:
+                   settings: dict | None = None, merged: tuple[Bucketizer, DataFrame] | None = None) -> PipelineModel:
     """Fit one candidate on all (weighted) training rows; returns a PipelineModel
-    that assembles the feature vector and applies the learner."""
+    that assembles the feature vector and applies the learner.
+
+    Boosting takes :func:`merged_rows`, made here unless given.
+    """
+    if name == "gradient_boosting":
+        steps, rows = merged or merged_rows(folded, spec)
+        fitted = _fit_boosting(rows, spec, seed, settings)
+        if merged is None:
+            rows.unpersist()
+        return PipelineModel(stages=[steps, VectorAssembler(inputCols=steps.getOutputCols(), outputCol=FEATURES_COL), fitted])
     fitted = _fit(name, folded, spec, seed, settings)
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol=FEATURES_COL)
     return PipelineModel(stages=[assembler, fitted])

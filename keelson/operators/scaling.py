@@ -1,13 +1,15 @@
 """Standardisation fitted on training rows: centre, divide by population deviation.
 
 MLlib's StandardScaler does not centre by default and uses the sample
-deviation, so the fit is one ``agg`` and the transform a projection.  A
+deviation, so the fit is two aggregations and the transform a projection.  A
 constant feature keeps a scale of 1.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,18 +36,31 @@ class ScalerParams:
 
 
 def fit_scaler(df: DataFrame, features) -> ScalerParams:
-    """Mean and population deviation of every feature, in one aggregation.
+    """Mean and population deviation of every feature, the same for any row order.
 
-    Twelve digits are kept: the last ones depend on the order in which rows are summed.
+    Values are mapped to 0..1 between the feature's extremes and summed as decimals, since
+    sums of doubles depend on their order.  Two aggregations over the rows.
     """
+    values = [F.col(q(c)).cast("double") for c in features]
+    ends = df.agg(*[F.struct(F.min(x).alias("lo"), F.max(x).alias("hi")) for x in values]).first()
     exprs = []
-    for i, c in enumerate(features):
-        x = F.col(q(c)).cast("double")
-        exprs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = df.agg(*exprs).first()
-    means, stds = (tuple(None if row[f"{k}{i}"] is None else float(f"{row[f'{k}{i}']:.12g}")
-                         for i in range(len(features))) for k in "ms")
-    return ScalerParams(tuple(features), means, stds)
+    for x, end in zip(values, ends):
+        width = (end["hi"] - end["lo"] if end["lo"] is not None else 0.0) or 1.0
+        unit = (x - F.lit(end["lo"])) / F.lit(width)
+        exprs += [F.sum(y.cast("decimal(28,18)")) for y in (unit, unit * unit)] + [F.count(x)]
+    sums = df.agg(*exprs).first()
+    means, stds = [], []
+    for i, end in enumerate(ends):
+        total, squares, n = sums[3 * i:3 * i + 3]
+        if not n:
+            means.append(None)
+            stds.append(None)
+            continue
+        unit_mean = Fraction(total) / n
+        spread = max(Fraction(squares) / n - unit_mean * unit_mean, Fraction(0))
+        means.append(float(Fraction(end["lo"]) + unit_mean * Fraction(end["hi"] - end["lo"])))
+        stds.append(math.sqrt(spread) * (end["hi"] - end["lo"]))
+    return ScalerParams(tuple(features), tuple(means), tuple(stds))
 
 
 def scaler_frame(spark: SparkSession, params: ScalerParams) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from keelson.functions import map_literal
 from keelson.operators import metrics
+from keelson.operators.calibration import calibrate
+from keelson.operators.intervals import metric_intervals
 from keelson.presets import CANDIDATES
 from keelson.sources.sinks import read_json, write_json
 from keelson.sources.tables import read_table, work_path
@@ -43,6 +45,16 @@ def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select("model", "n", "accuracy")
 
 
+def holdout_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% confidence intervals of each model's holdout accuracy and ROC AUC."""
+    return metric_intervals(_holdout(spark, data_dir))
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout scores corrected into probabilities by what the out-of-fold scores show."""
+    return calibrate(_folds(spark, data_dir), _holdout(spark, data_dir)).select("prediction_id", "model", "score", "calibrated_score")
+
+
 def precision_recall_f1_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout confusion counts and class-1 precision, recall and F1 per model."""
     rates = metrics.with_rates(metrics.confusion(_holdout(spark, data_dir), ["model"]))

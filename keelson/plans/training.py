@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keelson.models import training as tr
 from keelson.models.bundle import SurvivalModel, feature_importances, load_model
 from keelson.operators import cleaning, metrics
+from keelson.operators.importance import permutation_importance
 from keelson.operators.scaling import fit_scaler, scaler_frame
 from keelson.plans.cleaning import cleaned_sql
 from keelson.plans.evaluation import RECORD_SCHEMA
@@ -253,6 +254,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(feature_importances(model), "feature string, position int, importance double")
 
 
+def holdout_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy that the saved model loses when one feature's values are exchanged between rows."""
+    model, _ = load_or_train(spark, data_dir)
+    return permutation_importance(model, _holdout_features(spark, data_dir), SEED)
+
+
 def top_importance_rows(importances: DataFrame, k: int = 15) -> DataFrame:
     """The k largest importances (smaller position first on ties), ranked ascending
     with the top feature last.  The input has one row per feature, so the
@@ -279,8 +286,6 @@ def write_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, cleaned.schema)
 
 
-
-
 # --- SQL statement of the scaler fit, for checking against another engine.
 def _prepared_sql(table: str) -> str:
     feats = ", ".join(PASSENGERS.features[:-1])
