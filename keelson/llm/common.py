@@ -1,27 +1,17 @@
-"""Helpers shared by the corpus operators: stored tables, word codes, components."""
+"""Helpers shared by the corpus operators; stored tables and connected components are general ones."""
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelson.sources.tables import work_root
-
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """Write the table to a new folder below the session's shared folder and read it back.
+from keelson.operators.linking import connected_components
+from keelson.sources.tables import stored
 
-    The rows are computed once, later steps don't carry their lineage, and a lost
-    executor can't take them along.
-    """
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/keelson/{kind}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["connected_components", "stored", "text_key", "texts", "word_codes"]
 
 
 def text_key(text: str) -> Column:
@@ -37,28 +27,3 @@ def texts(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
 def word_codes(words: list[bytes]) -> np.ndarray:
     """64-bit code of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for links (a, b) of comparable ids; component is the smallest node reachable.
-
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its smallest one, then its smaller neighbours.  Each round is
-    a grouped minimum and a join, and its result is a stored table.
-    """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-                   .distinct(), "links")
-    seen = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("hi", "lo")).alias("x")).first()
-        if state == seen or state["n"] == 0:
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-        seen = state
-        both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select("lo", "hi"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
-        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(least, "hi").select(F.explode(F.array(
-            F.struct("hi", F.col("m").alias("lo")),
-            F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e")).select("e.*")
-        edges = stored(small.where("hi <> lo").distinct(), "links")

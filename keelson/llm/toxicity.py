@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -174,22 +173,26 @@ def is_quoted(tokens: list[str], at: int, window: int = WINDOW_WORDS) -> bool:
     return 2 * marks + report > address
 
 
-def text_features(text: str | None, lexicon: Lexicon, match, own: int | None = None) -> list[float]:
-    """What FEATURES names, for one text; ``match`` finds the lexicon's terms."""
+def text_features(text: str | None, lexicon: Lexicon, match) -> list[list[float]]:
+    """What FEATURES names, for one text: as it is, and without its own part in the
+    terms' evidence should its label be 0 or 1.  ``match`` finds the lexicon's terms."""
     text = (text or "").lower()
-    words = Counter(WORD.findall(text))
+    words = set(WORD.findall(text))
     hits = {w: m for w in words if len(w) <= LONGEST_WORD and (m := match(w))}
     if not hits:
-        return [0.0] * len(FEATURES)
+        return [[0.0] * len(FEATURES)] * 3
     tokens = TOKEN.findall(text)
     aimed, quoted = set(), set()
     for at, token in enumerate(tokens):
         if token in hits and token not in aimed:
             (quoted if is_quoted(tokens, at) else aimed).add(token)
-    weights = {w: lexicon.weight(*m, own) for w, m in hits.items()}
-    total = sum(weights[w] for w in aimed)
-    return [math.log1p(total), max((weights[w] for w in aimed), default=0.0), total / math.sqrt(len(words)),
-            math.log1p(sum(weights[w] for w in quoted - aimed))]
+    found = []
+    for own in (None, 0, 1):
+        weights = {w: lexicon.weight(*m, own) for w, m in hits.items()}
+        total = math.fsum(weights[w] for w in aimed)
+        found.append([math.log1p(total), max((weights[w] for w in aimed), default=0.0), total / math.sqrt(len(words)),
+                      math.log1p(math.fsum(weights[w] for w in quoted - aimed))])
+    return found
 
 
 def _word_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,28 +256,20 @@ def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     return Lexicon({r["word"]: (r["toxic"], r["other"]) for r in chosen}, toxic, other)
 
 
-def featured(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", label_col: str | None = None) -> DataFrame:
-    """The rows without their text, with ``features`` and, where a label is given, ``own_features``.
+def featured(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """(id, features, if_other, if_toxic) for rows of (id, text).
 
-    The latter leave the text's own label out of the terms' evidence, so that a model learned
-    from them doesn't take the terms for better than they are on new texts.
+    A model learned from the last two, by label, doesn't take the terms for better than they are on new texts.
     """
-    keep = [c for c in docs.columns if c != text_col]
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         match = matcher(tuple(lexicon.counts)).match
         for batch in batches:
-            labels = batch[label_col].to_pylist() if label_col else [None] * batch.num_rows
-            plain, own = [], []
-            for text, label in zip(batch[text_col].to_pylist(), labels):
-                plain.append(text_features(text, lexicon, match))
-                own.append(None if label is None else text_features(text, lexicon, match, label) if any(plain[-1]) else plain[-1])
-            kind = pa.list_(pa.float64())
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], pa.array(plain, kind), pa.array(own, kind)],
-                                             [*keep, "features", "own_features"])
-    return docs.select(*[F.col(f"`{c}`") for c in docs.columns]).mapInArrow(
-        run, schema + ", features array<double>, own_features array<double>")
+            found = [text_features(text, lexicon, match) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], *[pa.array([f[k] for f in found], pa.list_(pa.float64())) for k in range(3)]],
+                ["id", "features", "if_other", "if_toxic"])
+    return rows.select("id", "text").mapInArrow(
+        run, "id long, features array<double>, if_other array<double>, if_toxic array<double>")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -289,16 +284,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()) \
         .groupBy(F.col(id_col).cast("long").alias("_labelled")).agg(F.max(label_col).cast("int").alias("label"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lexicon = learn_terms(rows.join(known, F.col("id") == F.col("_labelled")), max_terms)
-    both = rows.join(known, F.col("id") == F.col("_labelled"), "left").select("id", "text", "label")
-    found = stored(featured(both, lexicon, "text", "label"), "toxicity-features")
-    taught = found.where("label IS NOT NULL")
+    # Texts are dealt out once, for learning; the labels grow with the corpus, so they aren't broadcast.
+    lexicon = learn_terms(rows.join(known.hint("merge"), F.col("id") == F.col("_labelled")), max_terms)
+    found = stored(featured(rows, lexicon), "toxicity-features")
+    own = F.when(F.col("label") == 1, F.col("if_toxic")).otherwise(F.col("if_other"))
+    taught = found.join(known.hint("merge"), F.col("id") == F.col("_labelled")).select("label", own.alias("own"))
     kinds = [r["label"] for r in taught.select("label").distinct().collect()]
     if len(kinds) < 2:
         score = F.lit(float(kinds[0]) if kinds else 0.0)
     else:
         model = LogisticRegression(labelCol="label", regParam=1e-3).fit(
-            taught.select("label", array_to_vector("own_features").alias("features")))
+            taught.select("label", array_to_vector("own").alias("features")))
         terms = zip(model.coefficients.toArray().tolist(), range(len(FEATURES)))
         total = sum((F.lit(w) * F.col("features")[i] for w, i in terms), F.lit(float(model.intercept)))
         score = 1 / (1 + F.exp(-total))
