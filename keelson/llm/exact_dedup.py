@@ -16,25 +16,28 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.common import stored, text_key, texts
 
-# Text that one bucket should hold, and the finest slices of the key space that are weighed.
+# Text that one bucket should hold.
 BUCKET_BYTES = 32 << 20
-SLICE_BITS = 12
+# The key space is weighed in slices, four or more for each bucket; the most are enough for 128 TB of text.
+LEAST_SLICE_BITS, MOST_SLICE_BITS = 12, 24
 
 
-def directory(weights: list[int], capacity: int) -> list[int]:
+def directory(weights: np.ndarray | list[int], capacity: int) -> list[int]:
     """Bucket of each directory entry, after splitting buckets heavier than ``capacity``.
 
     ``weights`` are the loads of equal slices of the key space (a power of two of
     them).  A bucket that is a single slice can't be split and may stay overfull.
     """
+    before = np.concatenate([[0], np.cumsum(weights)]).tolist()
     slots, depth = [0], [0]
-    first, load, check = [0], [sum(weights)], [0]
+    first, load, check = [0], [before[-1]], [0]
     while check:
         b = check.pop()
         if load[b] <= capacity or len(weights) >> depth[b] == 1:
@@ -45,7 +48,7 @@ def directory(weights: list[int], capacity: int) -> list[int]:
         half, new = len(weights) >> depth[b], len(depth)
         depth.append(depth[b])
         first.append(first[b] + half)
-        load.append(sum(weights[first[new]:first[new] + half]))
+        load.append(before[first[new] + half] - before[first[new]])
         load[b] -= load[new]
         span = len(slots) >> depth[b]
         at = first[new] * len(slots) // len(weights)
@@ -54,6 +57,11 @@ def directory(weights: list[int], capacity: int) -> list[int]:
     return slots
 
 
+def slice_bits(size: int, capacity: int) -> int:
+    """Leading bits of the keys by which ``size`` bytes of text are weighed."""
+    return min(max((4 * size // capacity).bit_length(), LEAST_SLICE_BITS), MOST_SLICE_BITS)
+
+
 def _larger(a: int | None, b: int | None) -> int | None:
     return b if a is None else a if b is None else max(a, b)
 
@@ -118,11 +126,11 @@ def text_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     null id loses to any other and is kept only when the whole group lacks ids.
     """
     keyed = _keyed(docs, id_col, text_col)
-    distinct = keyed.groupBy("key").agg(F.max(F.octet_length("text")).alias("bytes"))
-    slice_ = F.shiftrightunsigned("key", 64 - SLICE_BITS)
-    weights = [0] * (1 << SLICE_BITS)
-    for r in distinct.groupBy(slice_.alias("s")).agg(F.sum("bytes").alias("bytes")).collect():
-        weights[r["s"]] = r["bytes"]
+    distinct = stored(keyed.groupBy("key").agg(F.max(F.octet_length("text")).cast("long").alias("bytes")), "text-sizes")
+    weighed = slice_bits(distinct.agg(F.sum("bytes")).first()[0] or 0, bucket_bytes)
+    sums = distinct.groupBy(F.shiftrightunsigned("key", 64 - weighed).alias("s")).agg(F.sum("bytes").alias("bytes")).toArrow()
+    weights = np.zeros(1 << weighed, np.int64)
+    weights[sums["s"].to_numpy()] = sums["bytes"].to_numpy()
     slots = directory(weights, bucket_bytes)
     bits = len(slots).bit_length() - 1
     entry = F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)

@@ -7,7 +7,6 @@ Pages may be nested to any depth, so its functions are steps on an explicit stac
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
@@ -30,7 +29,7 @@ IMPLIED_END = {"li": ({"li"}, LIST | TABLE), "dt": ({"dt", "dd"}, LIST | TABLE),
                "tr": ({"tr"}, TABLE), "option": ({"option"}, frozenset(["select"])),
                **{g: (ROW_GROUPS | {"caption", "tr"}, TABLE) for g in ROW_GROUPS}}
 PARAGRAPH_STOPS = TABLE | frozenset("td th caption button object".split())
-NOT_SHOWN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+NOT_SHOWN = {("display", "none"), ("visibility", "hidden"), ("visibility", "collapse")}
 # Tables, list items and quotes inside this many others start new lines without a further indent or
 # columns: each level copies its lines, so a page of nothing but lists in lists would fill the memory.
 MAX_BOXES = 250
@@ -38,13 +37,26 @@ MAX_BOXES = 250
 MAX_PADDING = 60
 
 
+def is_hiding(style: str) -> bool:
+    """Does one of the style's properties hide the element?"""
+    pairs = (part.lower().partition(":") for part in style.split(";"))
+    return any((name.strip(), value.partition("!")[0].strip()) in NOT_SHOWN for name, _, value in pairs)
+
+
 class Node:
     __slots__ = ("tag", "attrs", "children", "shown")
 
     def __init__(self, tag: str, attrs: dict[str, str | None]) -> None:
         self.tag, self.attrs, self.children = tag, attrs, []
         self.shown = not (tag in HIDDEN or "hidden" in attrs or (tag == "dialog" and "open" not in attrs)
-                          or NOT_SHOWN.search(attrs.get("style") or ""))
+                          or is_hiding(attrs.get("style") or ""))
+
+
+def visible_children(node: Node) -> list:
+    """What an element shows; of closed details that is the first summary."""
+    if node.tag != "details" or "open" in node.attrs:
+        return node.children
+    return [c for c in node.children if isinstance(c, Node) and c.tag == "summary"][:1]
 
 
 class TreeBuilder(HTMLParser):
@@ -59,6 +71,25 @@ class TreeBuilder(HTMLParser):
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)  # "<![...": no markup of HTML
 
+    # Markup that is never closed runs to the end of the page.
+    def parse_starttag(self, i: int) -> int:
+        return self._whole(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._whole(super().parse_endtag(i))
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._whole(super().parse_html_declaration(i))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self._whole(super().parse_comment(i, report))
+
+    def parse_pi(self, i: int) -> int:
+        return self._whole(super().parse_pi(i))
+
+    def _whole(self, end: int) -> int:
+        return len(self.rawdata) if end < 0 else end
+
     def _end(self, tags, stops) -> None:
         if not any(self.tags[t] for t in tags):
             return
@@ -138,13 +169,17 @@ def block_lines(node: Node, boxes: int = 0) -> Generator:
 
 def render(node: Node, out: Lines, boxes: int) -> Generator:
     number = 0
-    for child in node.children:
+    for child in visible_children(node):
         if isinstance(child, str):
             out.inline.append(child)
         elif not child.shown:
             continue
         elif child.tag == "br":
             out.end_line()
+        elif child.tag == "option":
+            out.end_line()
+            yield render(child, out, boxes)
+            out.end_line()
         elif child.tag not in BLOCKS:
             yield render(child, out, boxes)
         else:

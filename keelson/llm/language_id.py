@@ -28,6 +28,7 @@ from keelson.llm.common import text_key
 SLOTS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 300
+SAMPLE_PARTS = 64
 # A language's limit is this share of this quantile of its held-out cosines: odd or mislabelled
 # samples don't lower it, and most odd texts of the language still pass.
 REJECT_SHARE, REJECT_QUANTILE = 0.7, 0.05
@@ -142,8 +143,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     weights = (np.log((1 + df[0]) / (1 + df[1:])) + 1).astype(np.float32)
 
     keys = rows.select("lang", text_key("text").alias("key")).distinct()
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = F.broadcast(keys.withColumn("_n", first).where(F.col("_n") <= sample).drop("_n"))
+    chosen = keys.withColumn("_part", F.pmod("key", F.lit(SAMPLE_PARTS)))
+    for group in (["lang", "_part"], ["lang"]):  # within parts first, so no task ranks a language's texts of all tasks
+        chosen = chosen.withColumn("_n", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).where(F.col("_n") <= sample)
+    chosen = F.broadcast(chosen.select("lang", "key"))
     texts = rows.withColumn("key", text_key("text")).join(chosen, ["lang", "key"]).groupBy("lang", "key") \
         .agg(F.first("text").alias("text"))
 

@@ -156,10 +156,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     never names a component: it is null only where no linked row has an id.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words, seed), "fingerprints")
+    # Fingerprints are the nodes, so those whose rows lack an id link others too.
     classes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprint-classes")
-    components = connected_components(near_links(classes.where("id is not null"), radius))
-    named = classes.join(components, F.col("id") == F.col("node"), "left") \
-        .select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    components = connected_components(near_links(classes.select(F.col("fingerprint").alias("id"), "fingerprint"), radius))
+    joined = classes.join(components, F.col("fingerprint") == F.col("node"), "left") \
+        .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
+    least = joined.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = joined.join(least, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_col), "text_key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
@@ -167,7 +170,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS, seed: int = SEED) -> DataFrame:
-    """The documents, all columns, with the smallest id of each component left; rows without an id stay."""
+    """The documents, all columns, with the smallest id of each component left; rows without an id stay.
+
+    Of rows that share an id, those whose text belongs to another component stay.
+    """
     found = near_duplicates(docs, id_col, text_col, shingle_words, radius, seed)
-    gone = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = found.where(F.col(id_col) != F.col("component_id")) \
+        .select(F.col(id_col).alias("_gone"), F.col("text_key").alias("_gone_key")).distinct()
+    return docs.join(gone, (F.col(id_col).cast("long") == F.col("_gone")) & (text_key(text_col) == F.col("_gone_key")), "left_anti")

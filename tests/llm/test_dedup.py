@@ -76,6 +76,16 @@ def test_directory_splits_overfull_buckets():
     assert len(exact_dedup.directory([500] + [0] * 63, 100)) == 64  # a single slice can't be split
 
 
+def test_slices_grow_with_the_text():
+    rng = random.Random(8)
+    weights = [rng.randrange(200) for _ in range(1 << exact_dedup.slice_bits(100 * (1 << 16), 400))]
+    slots = exact_dedup.directory(weights, 400)
+    load = [0] * (max(slots) + 1)
+    for s, w in enumerate(weights):
+        load[slots[s * len(slots) // len(weights)]] += w
+    assert len(weights) >= 1 << 16 and max(load) <= 400 and len(load) > 1 << 12
+
+
 @pytest.mark.parametrize("bucket", [32 << 20, 100])
 def test_exact_matches_brute_force(spark, bucket):
     rows = corpus(5)
@@ -169,3 +179,18 @@ def test_near_duplicates_odd_rows(spark):
     assert got == {(None, 4), (4, 4), (7, 4), (None, None), (8, 8)}
     assert simhash.near_duplicates(docs.where("false")).count() == 0
     assert simhash.drop_near_duplicates(docs).count() == 5
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    long = [f"n{k}" for k in range(300)]
+    docs = spark.createDataFrame([(3, " ".join(long)), (5, " ".join(long)), (5, "a text of its own"), (None, "x y z"), (9, "x y z")],
+                                 "doc_id long, text string")
+    left = {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()}
+    assert left == {(3, " ".join(long)), (5, "a text of its own"), (None, "x y z"), (9, "x y z")}
+
+
+def test_fingerprints_without_an_id_link_others(spark, monkeypatch):
+    # Made-up fingerprints: the row without an id lies between two that are too far apart.
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, *_: docs)
+    rows = spark.createDataFrame([(1, 10, 0b0000), (None, 11, 0b0011), (7, 12, 0b1111)], "id long, text_key long, fingerprint long")
+    assert {r["component_id"] for r in simhash.near_duplicates(rows, id_col="id").collect()} == {1}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from keelson.llm.html_text import extract_text, visible_text
@@ -22,6 +24,10 @@ PAGES = {
     "<td>stray</td></div></p>end": "stray\nend",
     "<![foo<p>x": "x",
     "<a href=x><div>in a link</div></a> tail": "in a link\ntail",
+    "<p style='backface-visibility:hidden'>yes<p style='x:y;visibility: Hidden !important'>no": "yes",
+    "<details>no<summary>more</summary><p>no</details><details open><summary>less</summary>yes</details>": "more\nless\nyes",
+    "<select><option>one<option>two</select>": "one\ntwo",
+    "a<!-- never closed <p>no": "a", "a<b title=\"never closed>no": "a", "a < b <3": "a < b <3",
     "": "", "   ": "", "plain": "plain",
 }
 
@@ -31,6 +37,13 @@ def test_layout(html):
     assert visible_text(html) == PAGES[html]
 
 
+@pytest.mark.parametrize("piece", ["<!-- ", '<a b="', "<a b='", "<a ", "</a ", "<?x ", "<!x "])
+def test_a_megabyte_of_unclosed_markup_takes_seconds(piece):
+    start = time.monotonic()
+    assert visible_text("seen " + piece * (1_000_000 // len(piece))).startswith("seen")
+    assert time.monotonic() - start < 20
+
+
 def test_deep_wide_and_long_pages():
     assert visible_text("<div>" * 5000 + "x" + "<i>y") == "xy"
     assert visible_text("<table>" * 400 + "x") == "x"
