@@ -4,7 +4,9 @@ Every window of ``width`` consecutive words gets a Rabin-Karp code, and Spark
 brings equal windows together.  A window goes to the part that the smallest
 word-4-gram code inside it names: equal windows agree on it, and neighbouring
 windows mostly do too, so a run of windows travels as one packed row of codes.
-A window counts as repeated when its 64-bit code occurs earlier in its part.
+A 4-gram that names more windows than a part should hold is found by a count
+beforehand; its windows spread over several parts by their own codes, on which
+equal windows agree as well.  A window counts as repeated when its 64-bit code occurs earlier in its part.
 
 Each task first compares its own windows and sends one of each kind, so a
 passage that fills a third of the corpus reaches its part once per batch.
@@ -27,6 +29,10 @@ WINDOW_WORDS = 20
 # Text whose windows one task compares, and the words it codes at a time.
 PART_BYTES = 24 << 20
 BATCH_WORDS = 500_000
+# Text that comes with one window, generously.
+WINDOW_BYTES = 8
+# Distinct 4-grams that one task counts before it reports the frequent ones.
+COUNTED_GRAMS = 2_000_000
 GRAM_WORDS = 4
 BASE = 0x9E3779B97F4A7C15
 FIRST = -(1 << 63)  # stands for a null id, before every other
@@ -90,26 +96,96 @@ def _intervals(ids: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndar
     return ids[at], starts[at], starts[end] + width
 
 
-def _pack(width: int, parts: int):
+def _coded(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Documents of at least ``width`` words as (id, word codes), in lists of about BATCH_WORDS words."""
+    docs, held = [], 0
+    for batch in batches:
+        for i, text in zip(batch["id"].to_pylist(), texts(batch["text"])):
+            words = (text or b"").split()
+            if len(words) < width:
+                continue
+            docs.append((i, word_codes(words)))
+            held += len(words)
+            if held >= BATCH_WORDS:
+                yield docs
+                docs, held = [], 0
+    if docs:
+        yield docs
+
+
+def _windows(docs: list[tuple[int, np.ndarray]], width: int) -> tuple[np.ndarray, ...]:
+    """Code, smallest 4-gram code, document and start of every window, in order of documents."""
+    docs.sort(key=lambda d: d[0])
+    sizes = np.array([len(c) for _, c in docs])
+    codes = np.concatenate([c for _, c in docs])
+    begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    starts = np.arange(len(codes)) - begin
+    ids = np.repeat(np.array([i for i, _ in docs], np.int64), sizes)
+    inside = np.flatnonzero((starts <= np.repeat(sizes, sizes) - width)[:max(0, len(codes) - width + 1)])
+    grams = min(GRAM_WORDS, width)
+    least = sliding_min(rolling_codes(codes, grams), width - grams + 1)[inside]
+    return rolling_codes(codes, width)[inside], least, ids[inside], starts[inside].astype(np.int32)
+
+
+def _frequent_grams(width: int, parts: int):
+    """4-grams with the windows they name, left out where they name less than one in ``parts``
+    of the windows counted together: what is left out of a 4-gram adds up to one part at most."""
+    def report(grams: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        gram, at = np.unique(np.concatenate(grams), return_inverse=True)
+        n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+        often = n * parts >= n.sum()
+        return pa.RecordBatch.from_arrays([pa.array(gram[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts, held = [], [], 0
+        for docs in _coded(batches, width):
+            window, least, *_ = _windows(docs, width)
+            gram, n = np.unique(least[np.unique(window, return_index=True)[1]], return_counts=True)
+            grams.append(gram)
+            counts.append(n)
+            held += len(gram)
+            if held >= COUNTED_GRAMS:
+                yield report(grams, counts)
+                grams, counts, held = [], [], 0
+        if grams:
+            yield report(grams, counts)
+    return run
+
+
+def hot_grams(rows: DataFrame, width: int, parts: int, part_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """4-grams that name more windows than a part should hold, ascending, and the number of
+    parts each one needs.  A part holds one window for WINDOW_BYTES of its text, so at 6 bytes
+    a word fewer than two 4-grams a part can be hot: 32 bytes for every ``part_bytes`` of text."""
+    full = max(1, part_bytes // WINDOW_BYTES)
+    found = rows.mapInArrow(_frequent_grams(width, parts), "gram long, n long") \
+        .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") > full).toArrow()
+    gram, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(gram)
+    return gram[order], np.minimum(-(-n[order] // full), parts).astype(np.uint64)
+
+
+def part_of(least: np.ndarray, window: np.ndarray, hot: tuple[np.ndarray, np.ndarray], parts: int) -> np.ndarray:
+    """Part of each window: its 4-gram's own, or for a hot one a place among its parts by the window's code."""
+    part = (least * np.uint64(BASE)) >> np.uint64(32)
+    grams, spread = hot
+    if len(grams):
+        at = np.minimum(np.searchsorted(grams, least), len(grams) - 1)
+        split = np.where(grams[at] == least, spread[at], np.uint64(1))
+        part += ((window * np.uint64(BASE)) >> np.uint64(32)) % split
+    return (part % np.uint64(parts)).astype(np.uint32)
+
+
+def _pack(width: int, parts: int, hot: tuple[np.ndarray, np.ndarray]):
     """Rows for the parts, from batches of (id, text): packed runs of windows, and
     intervals that are already known to repeat earlier text of the same batch."""
     def flush(docs: list[tuple[int, np.ndarray]]) -> Iterator[dict]:
-        docs.sort(key=lambda d: d[0])
-        sizes = np.array([len(c) for _, c in docs])
-        codes = np.concatenate([c for _, c in docs])
-        begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        starts = np.arange(len(codes)) - begin
-        ids = np.repeat(np.array([i for i, _ in docs], np.int64), sizes)
-        inside = np.flatnonzero((starts <= np.repeat(sizes, sizes) - width)[:max(0, len(codes) - width + 1)])
-        grams = min(GRAM_WORDS, width)
-        least = sliding_min(rolling_codes(codes, grams), width - grams + 1)[inside]
-        window, ids, starts = rolling_codes(codes, width)[inside], ids[inside], starts[inside].astype(np.int32)
+        window, least, ids, starts = _windows(docs, width)
         first, later = later_than_first(window, ids, starts)
         for k, (i, lo, hi) in enumerate(zip(*(x.tolist() for x in _intervals(ids[later], starts[later], width)))):
             yield {"part": k % parts, "id": i, "lo": lo, "hi": hi}
         window, ids, starts = window[first], ids[first], starts[first]
-        part = ((least[first] * np.uint64(BASE)) >> np.uint64(32)) % np.uint64(parts)
-        order = np.argsort(part.astype(np.uint32), kind="stable")
+        part = part_of(least[first], window, hot, parts)
+        order = np.argsort(part, kind="stable")
         part, window, ids, starts = part[order], window[order], ids[order], starts[order]
         cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
         for a, b in zip(cuts, [*cuts[1:], len(part)]):
@@ -118,20 +194,9 @@ def _pack(width: int, parts: int):
                    "starts": starts[a:b][at].tobytes(), "sizes": np.diff(np.r_[at, b - a]).astype(np.int32).tobytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, held = [], 0
         schema = pa.schema([("part", pa.int32()), ("id", pa.int64()), ("lo", pa.int32()), ("hi", pa.int32()),
                             *[(c, pa.binary()) for c in ("codes", "ids", "starts", "sizes")]])
-        for batch in batches:
-            for i, text in zip(batch["id"].to_pylist(), texts(batch["text"])):
-                words = (text or b"").split()
-                if len(words) < width:
-                    continue
-                docs.append((i, word_codes(words)))
-                held += len(words)
-                if held >= BATCH_WORDS:
-                    yield pa.RecordBatch.from_pylist(list(flush(docs)), schema)
-                    docs, held = [], 0
-        if docs:
+        for docs in _coded(batches, width):
             yield pa.RecordBatch.from_pylist(list(flush(docs)), schema)
     return run
 
@@ -202,7 +267,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(FIRST)).alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // part_bytes
-    packed = rows.mapInArrow(_pack(width, parts), PACKED).repartitionById(parts, "part")
+    packed = rows.mapInArrow(_pack(width, parts, hot_grams(rows, width, parts, part_bytes)), PACKED).repartitionById(parts, "part")
     found = packed.mapInArrow(_repeats(width), "id long, lo int, hi int").groupBy("id") \
         .agg(F.collect_list(F.struct("lo", "hi")).alias("found"))
     cut = rows.join(found.hint("shuffle_hash"), "id", "left").select("id", "text", "found").mapInArrow(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -53,6 +54,29 @@ def test_substring_matches_brute_force(spark, monkeypatch, seed, width, batch, p
     assert got == brute_substring(rows, width)
 
 
+def test_passages_around_a_common_phrase_spread_over_parts(spark):
+    """Made-up documents that all hold one phrase between words of their own."""
+    rng = random.Random(6)
+    rows = [(i, " ".join([*(f"a{rng.randrange(10**6)}" for _ in range(9)), "as stated above by", *(
+        f"b{rng.randrange(10**6)}" for _ in range(9))])) for i in range(3000)]
+    rows += [(5000 + i, rows[7 * i][1]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(4)
+    coded = [(i, substring_dedup.word_codes(t.encode().split())) for i, t in rows[:3000]]
+    window, least, *_ = substring_dedup._windows(coded, 20)
+    phrase = substring_dedup.rolling_codes(substring_dedup.word_codes(b"as stated above by".split()), 4)[0]
+    least[:] = np.where(np.arange(len(least)) % 2, phrase, least)  # half of the windows are named by the phrase
+    largest = []
+    for parts in (4, 16, 64):
+        hot = (np.array([phrase]), np.array([parts], np.uint64))
+        largest.append(np.bincount(substring_dedup.part_of(least, window, hot, parts)).max())
+    assert largest[0] > 2.5 * largest[1] > 5 * largest[2]
+    grams, spread = substring_dedup.hot_grams(docs, 20, 50, 800)
+    assert phrase in grams and spread[list(grams).index(phrase)] > 1
+    got = {r["doc_id"]: (r["n_words"], sum(s["hi"] - s["lo"] for s in r["removed"]), r["kept_text"])
+           for r in substring_dedup.remove_repeated_passages(docs.withColumnRenamed("id", "doc_id"), part_bytes=800).collect()}
+    assert got == brute_substring(rows, 20)
+
+
 def test_substring_odd_rows(spark):
     text = " ".join(f"v{i}" for i in range(30))
     docs = spark.createDataFrame([(None, text), (5, text), (5, text), (9, text), (None, None)], "doc_id long, text string")
