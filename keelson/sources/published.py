@@ -20,10 +20,14 @@ def publish(spark: SparkSession, place: str, record: dict) -> None:
     spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{place}/published")
 
 
-def latest(spark: SparkSession, place: str) -> dict | None:
-    """The latest record at ``place``; the log has one short line per version."""
+def records(spark: SparkSession, place: str) -> list[dict]:
+    """All records at ``place``; the log has one short line per version."""
     try:
-        lines = spark.read.text(f"{place}/published").collect()
+        return [json.loads(r["value"]) for r in spark.read.text(f"{place}/published").collect()]
     except AnalysisException:
-        return None
-    return max((json.loads(r["value"]) for r in lines), key=lambda r: r["at"], default=None)
+        return []
+
+
+def latest(spark: SparkSession, place: str) -> dict | None:
+    """The latest record at ``place``."""
+    return max(records(spark, place), key=lambda r: r["at"], default=None)
