@@ -152,8 +152,14 @@ def weighted_rows(data: ModelInput, spec: TableSpec = PASSENGERS, seed: int = SE
         pieces = rows.groupBy(*[F.col(q(c)) for c in cols]).agg(F.count(F.lit(1)).alias(COPIES)).withColumn("fold", F.lit(0))
     else:
         pieces = fold_pieces(rows, spec.label, seed, k)
-    keys = [F.col(q(c)) for c in [*cols, "fold"]]
-    ordered = pieces.repartition(n_partitions or fit_partitions(data.rows["train"]), *keys).sortWithinPartitions(*keys)
+    return fit_rows(pieces, data, spec, n_partitions or fit_partitions(data.rows["train"]))
+
+
+def fit_rows(pieces: DataFrame, data: ModelInput, spec: TableSpec, n_partitions: int) -> DataFrame:
+    """Unscaled distinct rows with fold and copies as the learners take them: standardised,
+    assembled, in an order of their own, cached and materialised."""
+    keys = [F.col(q(c)) for c in [spec.label, *spec.features, "fold"]]
+    ordered = pieces.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
     assembled = VectorAssembler(inputCols=list(spec.features), outputCol=FEATURES_COL) \
         .transform(apply_scaler(ordered, data.scaler))
     cached = assembled.select(F.col(q(spec.label)), FEATURES_COL, "fold", COPIES).persist()

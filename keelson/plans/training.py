@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keelson.models import training as tr
 from keelson.models.bundle import SurvivalModel, feature_importances, load_model
+from keelson.models.learning_curve import SHARES, learning_curve
 from keelson.operators import cleaning, metrics
 from keelson.operators.importance import permutation_importance
 from keelson.operators.scaling import fit_scaler, scaler_frame
@@ -105,6 +106,13 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(scores, "model string, position int, fold int, accuracy double")
 
 
+def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every candidate on growing shares of the training rows, to see whether more data still pays."""
+    m, h = _tables(spark, data_dir)
+    curve = learning_curve(tr.model_input(m, h, PASSENGERS), SHARES, PASSENGERS, CANDIDATES, SEED)
+    return spark.createDataFrame(curve, "model string, share double, train_rows long, train_accuracy double, test_accuracy double")
+
+
 # --- the training job --------------------------------------------------------
 
 def train_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spec: TableSpec = PASSENGERS,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keelson.models import training as tr
 from keelson.models.bundle import feature_importances, load_model
+from keelson.models.learning_curve import learning_curve, nested_shares
 from keelson.plans.training import (
     predict_unlabelled, refresh_model, top_importance_rows, train_on_available, train_survival,
 )
@@ -182,3 +183,23 @@ def test_refresh_keeps_the_better_model(spark, scratch):
         assert set(rows) == {"current", "challenger"} and rows["current"].n == rows["challenger"].n
         assert [role for role, r in rows.items() if r.saved] == [winner]
         assert load_model(spark, f"{scratch}/first/model").candidate == rows[winner].model
+
+
+def test_learning_curve_grows_to_the_full_fit(spark):
+    train, test = _passengers(spark, 700, 1), _passengers(spark, 250, 2)
+    data = tr.model_input(train, test)
+    names, shares = ("random_forest", "logistic_regression"), (0.125, 0.5, 1.0)
+    rows = {(r[0], r[1]): r[2:] for r in learning_curve(data, shares, PASSENGERS, names, 42, QUICK)}
+    assert len(rows) == 6
+    labels = [r[0] for r in data.train.select("Survived").collect()]
+    for name, share in rows:
+        assert rows[name, share][0] == sum(-int(-share * labels.count(c) // 1) for c in (0, 1))
+    folded = tr.weighted_rows(data)
+    for name in names:
+        full = tr.make_bundle(name, tr.fit_classifier(name, folded, settings=QUICK), data)
+        for k, side in ((1, data.train), (2, data.test)):
+            right = full.score_scaled(side).agg(F.avg((F.col("prediction") == F.col("Survived")).cast("int"))).first()[0]
+            assert rows[name, 1.0][k] == pytest.approx(right, abs=1e-12)
+    kept = [{tuple(r)[:-1]: r["_copies"] for r in part.groupBy("Survived", *PASSENGERS.features).agg(
+        F.sum("_copies").alias("_copies")).collect()} for part in nested_shares(data, shares, PASSENGERS, 42)]
+    assert all(n <= larger.get(row, 0) for less, larger in zip(kept, kept[1:]) for row, n in less.items())
