@@ -233,9 +233,12 @@ def _weighted_accuracy(model, rows: DataFrame, label: str) -> float:
 
 def cross_validate(folded: DataFrame, spec: TableSpec = PASSENGERS, candidates=CANDIDATES,
                    seed: int = SEED, k: int = CV_FOLDS, settings: dict | None = None,
-                   parallelism: int = DEFAULT_PARALLELISM, refit=False):
+                   parallelism: int = DEFAULT_PARALLELISM, refit=False,
+                   merged: tuple[Bucketizer, DataFrame] | None = None):
     """(model, position, fold, accuracy) for every candidate and fold.
 
+    Boosting takes :func:`merged_rows`, made here unless given.
+
     With ``refit`` (True for every candidate, or a collection of names) those
     candidates are also fitted on all rows, in the same pool as the fold
     fits, and the result is ``(scores, {name: PipelineModel})``.
@@ -247,24 +250,24 @@ def cross_validate(folded: DataFrame, spec: TableSpec = PASSENGERS, candidates=C
     # Submit the longest fits first so they do not start last.
     tasks.sort(key=lambda t: (SLOWEST_FIRST.get(t[1], len(SLOWEST_FIRST)), t[2] is None))
 
-    steps, merged = merged_rows(folded, spec) if "gradient_boosting" in candidates else (None, None)
+    steps, rows_for_boosting = merged or (merged_rows(folded, spec) if "gradient_boosting" in candidates else (None, None))
 
     def run(task):
         pos, name, f = task
         if f is None:
-            return ("refit", name, fit_classifier(name, folded, spec, seed, settings, (steps, merged)))
+            return ("refit", name, fit_classifier(name, folded, spec, seed, settings, (steps, rows_for_boosting)))
         rest, held_out = F.col("fold") != f, F.col("fold") == f
         if name == "gradient_boosting":
-            fitted = _fit_boosting(merged.where(rest), spec, seed, settings)
-            rows = VectorAssembler(inputCols=[_binned(c) for c in spec.features], outputCol=FEATURES_COL).transform(merged)
+            fitted = _fit_boosting(rows_for_boosting.where(rest), spec, seed, settings)
+            rows = VectorAssembler(inputCols=[_binned(c) for c in spec.features], outputCol=FEATURES_COL).transform(rows_for_boosting)
         else:
             fitted, rows = _fit(name, folded.where(rest), spec, seed, settings), folded
         return ("score", name, (name, pos, f, _weighted_accuracy(fitted, rows.where(held_out), spec.label)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, tasks))
-    if merged is not None:
-        merged.unpersist()
+    if merged is None and rows_for_boosting is not None:
+        rows_for_boosting.unpersist()
     scores = sorted((r[2] for r in results if r[0] == "score"), key=lambda r: (r[1], r[2]))
     if not refit:
         return scores

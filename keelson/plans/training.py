@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keelson.models import training as tr
 from keelson.models.bundle import SurvivalModel, feature_importances, load_model
 from keelson.models.learning_curve import SHARES, learning_curve
+from keelson.models.tuning import SEARCHED, best_trial, search_settings, with_value
 from keelson.operators import cleaning, metrics
 from keelson.operators.importance import permutation_importance
 from keelson.operators.scaling import fit_scaler, scaler_frame
@@ -209,6 +210,40 @@ def refresh_model(saved: str, train_raw: DataFrame, holdout: DataFrame, location
         "roc_auc double, saved boolean")
 
 
+def tune_survival(train_raw: DataFrame, test_raw: DataFrame, location: str, spec: TableSpec = PASSENGERS,
+                  searched: dict = SEARCHED, seed: int = SEED, k: int = CV_FOLDS, settings: dict | None = None) -> DataFrame:
+    """Search each candidate's main setting, refit the best model on all training rows and save it below ``location``.
+
+    One row per candidate and value.  The test rows play no part in the choice; only the
+    selected row has its accuracy on them.
+    """
+    spark = train_raw.sparkSession
+    data = tr.model_input(train_raw, test_raw, spec)
+    folded = tr.weighted_rows(data, spec, seed, k)
+    merged = tr.merged_rows(folded, spec)
+    try:
+        trials = search_settings(folded, merged, spec, searched, seed, k, settings)
+        best = best_trial(trials)
+        value = next(v for v in searched[best.model][2] if v == best.value)
+        classifier = tr.fit_classifier(best.model, folded, spec, seed, with_value(settings, best.model, searched, value), merged)
+    finally:
+        merged[1].unpersist()
+        folded.unpersist()
+    bundle = tr.make_bundle(best.model, classifier, data, spec)
+    bundle.save(spark, f"{location}/model")
+    scored = bundle.score_scaled(data.test).withColumn("model", F.lit(best.model))
+    accuracy = metrics.with_rates(metrics.confusion(scored, ["model"], spec.label)).first()["accuracy"]
+    rows = [(t.model, t.setting, t.value, t.mean, t.deviation, t is best, accuracy if t is best else None) for t in trials]
+    return spark.createDataFrame(rows, "model string, setting string, value double, mean_cv double, std_cv double, "
+                                       "selected boolean, holdout_accuracy double")
+
+
+def tune_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of every candidate at three values of its main setting; the best model is saved."""
+    m, h = _tables(spark, data_dir)
+    return tune_survival(m, h, work_path(spark, "tuning", data_dir))
+
+
 def train_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the manifest, evaluate on the holdout; one evaluation record."""
     m, h = _tables(spark, data_dir)
