@@ -125,6 +125,27 @@ def test_folds_and_forest_ignore_row_layout(spark):
     assert seen[0] == seen[1] == seen[2]
 
 
+def test_large_forests_take_merged_rows(spark, monkeypatch):
+    train, test = _passengers(spark, 900, 13), _passengers(spark, 300, 14)
+    data = tr.model_input(train, test)
+    folded = tr.weighted_rows(data)
+    quick = {"random_forest": {"numTrees": 40}}
+
+    def fitted():
+        model = tr.make_bundle("random_forest", tr.fit_classifier("random_forest", folded, settings=quick), data)
+        return model, {tuple(r)[:-1]: r.probability for r in model.score_scaled(data.test).select(*PASSENGERS.features, "probability").collect()}
+
+    _, by_row = fitted()
+    monkeypatch.setattr(tr, "FOREST_ROWS", 100)
+    model, merged = fitted()
+    assert [type(s).__name__ for s in model.classifier.stages][0] == "Bucketizer"
+    assert merged == fitted()[1]
+    assert by_row.keys() == merged.keys()
+    assert np.mean([abs(by_row[k] - merged[k]) for k in merged]) < 0.05
+    scores = tr.cross_validate(folded, PASSENGERS, ("random_forest",), settings=quick)
+    assert len(scores) == 5 and all(0.5 < s[3] <= 1 for s in scores)
+
+
 def test_prepare_uses_saved_fill_values(spark, trained):
     loc, _train, test, _record = trained
     model = load_model(spark, f"{loc}/model")
