@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from keelson.operators import dependencies
 from keelson.operators.dependencies import column_dependencies
 from keelson.operators.encoding import group_rate_encoding
 from keelson.plans import relations
@@ -75,6 +76,23 @@ def test_dependencies_equal_plain_search(spark):
     assert column_dependencies(df.limit(0)).collect() == []
 
 
+def test_dependencies_shuffle_few_rows(spark):
+    """Rows whose values occur once are left where they are: the tests after the bitmap see few of 40,000 rows."""
+    rows = spark.range(40_000).selectExpr("id", "id * 3 AS triple", "concat('n', id) AS name", "id % 3 AS class", "(id % 3) * 2 AS copy")
+    seen, plain = [], dependencies._evidence
+
+    def counted(table, distinct, candidates):
+        seen.append(distinct.where("again[0] OR again[1] OR again[2]").count())
+        return plain(table, distinct, candidates)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dependencies, "_evidence", counted)
+        got = {tuple(r) for r in column_dependencies(rows.union(rows.limit(10))).collect()}
+    unique = {(a, b, 0) for a in ("id", "triple", "name") for b in rows.columns if a != b}
+    assert got == unique | {("class", "copy", 40_000), ("copy", "class", 40_000)}
+    assert max(seen) < 100
+
+
 def test_manifest_copies_of_the_label_are_found(spark, data_root):
     found = {(r.determinants, r.dependent) for r in relations.manifest_dependencies(spark, f"{data_root}/sf0.001").collect()}
     assert {("alive", "Survived"), ("Survived", "alive"), ("Pclass", "class_name"), ("Cabin", "deck"), ("PassengerId", "Fare")} <= found
