@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.joins import join_groups
 from keelson.sources.tables import stored
 
 
@@ -24,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
         seen = state
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select("lo", "hi"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+        large = join_groups(both, least, ["u"]).where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi").select(F.explode(F.array(
             F.struct("hi", F.col("m").alias("lo")),
@@ -50,9 +51,9 @@ def linked_groups(df: DataFrame, id_col: str, keys: list[Column], id_name: str =
     held = df.select(F.col(id_col).alias("id"), F.explode(F.concat(*[tagged(i, k) for i, k in enumerate(keys)])).alias("k")).where("id IS NOT NULL AND k.key <> ''") \
         .select("id", "k.kind", "k.key").distinct()
     least = held.groupBy("kind", "key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = held.join(least, ["kind", "key"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
+    links = join_groups(held, least, ["kind", "key"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = connected_components(links)
     grouped = stored(ids.join(components, ids["id"] == components["node"], "left")
                      .select("id", F.coalesce("component", "id").alias(id_name)), "linked-groups")
-    sizes = grouped.groupBy(id_name).agg(F.count(F.lit(1)).alias(size_name))
-    return grouped.join(sizes, id_name).select(F.col("id").alias(id_col), id_name, size_name)
+    sizes = grouped.groupBy(id_name).agg(F.count(F.lit(1)).alias("n"))
+    return join_groups(grouped, sizes, [id_name]).select(F.col("id").alias(id_col), id_name, F.col("n").alias(size_name))

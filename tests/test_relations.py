@@ -6,8 +6,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from keelson.operators import dependencies
+from keelson.operators import dependencies, joins, linking
 from keelson.operators.dependencies import column_dependencies
 from keelson.operators.encoding import group_rate_encoding
 from keelson.plans import relations
@@ -43,6 +45,28 @@ def test_parties_equal_union_find(spark, data_root, folder):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_rows_of_a_large_group_are_not_brought_together(spark, monkeypatch):
+    monkeypatch.setattr(joins, "GROUP_ROWS", 100)
+    keys = [None if i % 50 == 0 else "common" if i % 2 else f"k{i % 40}" for i in range(2000)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, k string")
+    joined = joins.join_groups(rows, rows.groupBy("k").agg(F.min("id").alias("first"), F.count("*").alias("n")), ["k"])
+    assert {(r.id, r.first, r.n) for r in joined.collect()} == {(i, keys.index(k), keys.count(k)) for i, k in enumerate(keys) if k}
+    # One ticket holds a third of the passengers, and chains of two link others to them.
+    seen, plain = [], joins.join_groups
+
+    def watched(rows, groups, on):
+        seen.append(groups.agg(F.max("n")).first()[0])
+        return plain(rows, groups, on)
+
+    monkeypatch.setattr(linking, "join_groups", watched)
+    tickets = {i: ["all"] if i % 3 == 0 else [f"t{i // 7}"] for i in range(900)} | {i: ["all", f"t{i // 7}"] for i in (0, 300, 600)}
+    people = spark.createDataFrame([Row(PassengerId=i, Ticket=t, Name="", Cabin=None) for i, ts in tickets.items() for t in ts],
+                                   "PassengerId long, Ticket string, Name string, Cabin string")
+    got = linking.linked_groups(people, "PassengerId", [F.array("Ticket")], "party_id", "party_size").collect()
+    assert {tuple(r) for r in got} == plain_parties(people.collect()) and len(got) == 900
+    assert len(seen) >= 3 and max(seen) > joins.GROUP_ROWS
+
+
 def plain_dependencies(rows, names):
     rows, single, out = set(rows), set(), set()
     for size in (1, 2):
