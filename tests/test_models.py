@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from keelson.models import training as tr
@@ -146,6 +149,35 @@ def test_large_forests_take_merged_rows(spark, monkeypatch):
     assert len(scores) == 5 and all(0.5 < s[3] <= 1 for s in scores)
 
 
+def test_boosted_fits_grow_together_and_match_mllib(spark):
+    data = tr.model_input(_passengers(spark, 900, 15), _passengers(spark, 300, 16))
+    settings = {"gradient_boosting": {"maxIter": 6}}
+
+    def jobs_and_fits(k):
+        folded = tr.weighted_rows(data, k=k)
+        merged = tr.merged_rows(folded)
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        found = tr.cross_validate(folded, PASSENGERS, ("gradient_boosting",), k=k, settings=settings, refit=True, merged=merged)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before, merged, *found
+
+    few, *_ = jobs_and_fits(2)
+    many, (steps, merged), scores, refits = jobs_and_fits(5)
+    # One job per round and level, however many fits there are.
+    assert many <= few + 6
+    names = steps.getOutputCols()
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(merged)
+    learner = GBTClassifier(labelCol="Survived", weightCol="_copies", maxIter=6, maxDepth=4, stepSize=0.1, seed=42)
+    by_fold = learner.fit(rows.where("fold != 2")).transform(rows.where("fold = 2"))
+    right = by_fold.agg(F.sum(F.when(F.col("prediction") == F.col("Survived"), F.col("_copies")).otherwise(0)) / F.sum("_copies")).first()[0]
+    assert scores[1][3] == pytest.approx(right, abs=0.02)
+    full, ours = learner.fit(rows), refits["gradient_boosting"].stages[-1]
+    both = ours.transform(rows).select("features", vector_to_array("probability")[1].alias("p"))
+    both = full.transform(both).select("p", vector_to_array("probability")[1]).collect()
+    # Splits of equal gain may fall to different features, which only matters for few rows.
+    assert np.mean([abs(a - b) < 1e-9 for a, b in both]) > 0.95
+    assert np.allclose(ours.featureImportances.toArray().sum(), 1)
+
+
 def test_prepare_uses_saved_fill_values(spark, trained):
     loc, _train, test, _record = trained
     model = load_model(spark, f"{loc}/model")
