@@ -114,6 +114,24 @@ def test_logistic_regression_matches_newton_solve(spark):
     assert np.allclose(got, w, rtol=1e-4, atol=1e-6)
 
 
+def test_fold_regressions_are_solved_together_and_match_mllib(spark):
+    data = tr.model_input(_passengers(spark, 900, 17), _passengers(spark, 50, 18))
+
+    def jobs_and_scores(k):
+        folded = tr.weighted_rows(data, k=k)
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        scores = tr.cross_validate(folded, PASSENGERS, ("logistic_regression",), k=k)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before, folded, scores
+
+    few, *_ = jobs_and_scores(2)
+    many, folded, scores = jobs_and_scores(5)
+    # Passes over the rows don't grow with the number of folds.
+    assert many <= few + 4
+    for _name, _pos, f, accuracy in scores:
+        one = tr.fit_classifier("logistic_regression", folded.where(F.col("fold") != f)).stages[-1]
+        assert accuracy == pytest.approx(tr._weighted_accuracy(one, folded.where(F.col("fold") == f), "Survived"), abs=1e-12)
+
+
 def test_folds_and_forest_ignore_row_layout(spark):
     train, test = _passengers(spark, 300, 5), _passengers(spark, 60, 6)
     seen = []
