@@ -167,6 +167,36 @@ def test_large_forests_take_merged_rows(spark, monkeypatch):
     assert len(scores) == 5 and all(0.5 < s[3] <= 1 for s in scores)
 
 
+def test_large_forests_grow_together(spark, monkeypatch, scratch):
+    data = tr.model_input(_passengers(spark, 900, 19), _passengers(spark, 50, 20))
+    monkeypatch.setattr(tr, "FOREST_ROWS", 100)
+    quick = {"random_forest": {"numTrees": 20}}
+
+    def jobs_and_fits(k):
+        folded = tr.weighted_rows(data, k=k)
+        merged = tr.merged_rows(folded)
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        found = tr.cross_validate(folded, PASSENGERS, ("random_forest",), k=k, settings=quick, refit=True, merged=merged)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before, merged, *found
+
+    few, *_ = jobs_and_fits(2)
+    many, (steps, merged), scores, refits = jobs_and_fits(5)
+    # One job per level, however many fits there are.
+    assert many <= few + 2
+    model = refits["random_forest"]
+    # A fold's score is that of the forest fitted without it.
+    without_2 = tr.forest_fits(steps, merged, [[1, 3, 4, 5], [1, 2, 3, 4, 5]], settings=quick)[0][0]
+    rows = VectorAssembler(inputCols=steps.getOutputCols(), outputCol="features").transform(merged)
+    assert scores[1][3] == pytest.approx(tr._weighted_accuracy(without_2, rows.where("fold = 2"), "Survived"), abs=1e-12)
+    assert [s[2] for s in scores] == [1, 2, 3, 4, 5] and all(0.5 < s[3] <= 1 for s in scores)
+    tr.make_bundle("random_forest", model, data).save(spark, f"{scratch}/model")
+    loaded = load_model(spark, f"{scratch}/model")
+    assert abs(sum(i for *_, i in feature_importances(loaded)) - 1) < 1e-9
+    both = [sorted(map(tuple, tr.make_bundle("random_forest", c, data).score_scaled(data.test).select("PassengerId", "probability").collect()))
+            for c in (model, loaded.classifier)]
+    assert both[0] == both[1] and all(0 <= p <= 1 for _, p in both[0])
+
+
 def test_boosted_fits_grow_together_and_match_mllib(spark):
     data = tr.model_input(_passengers(spark, 900, 15), _passengers(spark, 300, 16))
     settings = {"gradient_boosting": {"maxIter": 6}}
